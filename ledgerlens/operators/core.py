@@ -35,16 +35,19 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def unique_lines(lines: DataFrame) -> DataFrame:
     """Document lines without exact repeats, hash-partitioned on the document key.
 
-    The partitioning on (company, fiscal_year, doc_id) satisfies every later grouping
-    that contains the document key, so line deduplication, the header join and the
-    per-document aggregates share one shuffle of the line table.
+    Rows sharing a line key are exact copies in the extracts, so one row per line key is
+    the same as dropping exact repeats, and hashing four key columns is cheaper than
+    hashing every column. The partitioning on (company, fiscal_year, doc_id) satisfies
+    every later grouping, join or window that contains the document key, so the
+    deduplication, the header join and the per-document aggregates share one shuffle of
+    the line table.
     """
-    return lines.repartition(*DOC_KEY).dropDuplicates()
+    return lines.repartition(*DOC_KEY).dropDuplicates(list(LINE_KEY))
 
 
 def unique_headers(headers: DataFrame) -> DataFrame:
-    """Document headers without exact repeats (repeated keys are exact copies)."""
-    return headers.dropDuplicates()
+    """Document headers without exact repeats (rows sharing a key are exact copies)."""
+    return headers.dropDuplicates(list(DOC_KEY))
 
 
 def is_posted(status: str | Column = "status") -> Column:
