@@ -265,7 +265,11 @@ def posting_patterns(lines: DataFrame) -> DataFrame:
     ties by value. Values are summed per (document, side, attribute, value) first, so each
     list is built from pre-aggregated rows of a single document.
     """
-    u = unique_lines(lines)
+    return side_patterns(unique_lines(lines))
+
+
+def side_patterns(u: DataFrame) -> DataFrame:
+    """``posting_patterns`` of lines that are already unique."""
     stacked = u.select(
         *DOC_KEY, code("side").alias("side"),
         F.inline(F.array(*[F.struct(F.lit(a).alias("attr"), F.col(a).cast("string").alias("value"),
