@@ -16,7 +16,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -113,13 +113,21 @@ def output_path(spark: SparkSession, name: str, run: str | None = None) -> str:
     return "/".join(parts)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite the table at ``path`` and return it read back (cuts the lineage)."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                observe: tuple[Observation, Sequence[Column]] | None = None) -> DataFrame:
+    """Overwrite the table at ``path`` and return it read back (cuts the lineage).
+
+    ``observe`` collects metrics (such as a row count) during the write itself. The read
+    uses the written schema, so partition columns keep their types.
+    """
+    if observe is not None:
+        obs, exprs = observe
+        df = df.observe(obs, *exprs)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def record_metrics(spark: SparkSession, name: str, metrics: Mapping[str, object],
