@@ -2,15 +2,21 @@
 
 Spark has no Jaro-Winkler function, so it runs as an Arrow-batched pandas UDF. It is only
 applied to candidate pairs that already agree on blocking keys, never to a full pairing.
-This module builds no Column at import time, so Python workers can import it.
+This module builds no Column at import time and is pickled by value, so Python workers
+need neither a session nor this package on their path.
 """
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def jaro_winkler(a: str | None, b: str | None, prefix_weight: float = 0.1, max_prefix: int = 4) -> float | None:
     """Jaro-Winkler similarity (Winkler 1990) of two strings; None if either is missing."""
