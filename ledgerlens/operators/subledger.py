@@ -102,6 +102,18 @@ def _side_attrs(docs: DataFrame, chart: DataFrame) -> DataFrame:
     return docs
 
 
+def first_accounts(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Posted documents with a supplier line: type, transaction code and the first debit
+    and credit accounts of their posting patterns."""
+    u = unique_lines(lines)
+    hdr = posted_docs(headers, ["doc_type", "tcode"])
+    k_docs = (u.filter(code("account_type") == "K").select(*DOC_KEY).distinct()
+              .join(hdr, list(DOC_KEY), "inner"))
+    scoped = u.join(k_docs.select(*DOC_KEY), list(DOC_KEY), "left_semi")
+    first = _first_elements(side_patterns(scoped)).select(*DOC_KEY, "d_acc", "c_acc")
+    return k_docs.join(first, list(DOC_KEY), "left")
+
+
 PAYABLE_RULES = (
     # (rule id, debit, credit, condition name, class)
     (1, "supplier", "cost", "self_not_logistics", "other"),
