@@ -105,6 +105,16 @@ def work_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+
+    Used where one intermediate feeds several consumers: it is computed once, and its
+    lineage is cut, so a lost executor recomputes from the copy, not from the source.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_path(spark: SparkSession, name: str, run: str | None = None) -> str:
     parts = [work_dir(spark), "ledgerlens"]
     if run:

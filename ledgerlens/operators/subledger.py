@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from ledgerlens.functions.columns import MONEY, band, code, is_blank, real_date, signed
 from ledgerlens.operators.core import DOC_KEY, LINE_KEY, checked_broadcast, is_posted, unique_headers, unique_lines
-from ledgerlens.operators.ledger import PERIOD_END, PERIOD_START, side_patterns
+from ledgerlens.operators.ledger import PERIOD_END, PERIOD_START
 
 GRIR_ACCOUNT = "0000191100"
 SNAPSHOT_START = dt.date(2022, 1, 31)
@@ -73,20 +73,6 @@ def subledger_items(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- classification
 
-def _first_elements(patterns: DataFrame) -> DataFrame:
-    """Per document, the first account, type and partner of the debit and credit side."""
-    first = patterns.select(*DOC_KEY, "side",
-                            F.try_element_at("accounts", F.lit(1)).alias("acc"),
-                            F.try_element_at("account_types", F.lit(1)).alias("typ"),
-                            F.try_element_at("partners", F.lit(1)).alias("par"))
-    out = []
-    for side, p in (("S", "d"), ("H", "c")):
-        for c in ("acc", "typ", "par"):
-            out.append(F.max(F.when(F.col("side") == side, F.col(c))).alias(f"{p}_{c}"))
-        out.append(F.max(F.col("side") == side).alias(f"{p}_present"))
-    return first.groupBy(*DOC_KEY).agg(*out)
-
-
 def _bank_accounts(chart: DataFrame) -> DataFrame:
     return checked_broadcast(chart.select("company", "account",
                                           F.coalesce(F.col("is_bank"), F.lit(False)).alias("bank"),
@@ -102,16 +88,48 @@ def _side_attrs(docs: DataFrame, chart: DataFrame) -> DataFrame:
     return docs
 
 
+def with_side_firsts(u: DataFrame) -> DataFrame:
+    """Each line with the first elements of its document's debit and credit posting patterns.
+
+    For each side: ``*_acc``, ``*_typ``, ``*_par`` are the first account, account type and
+    partner of that side's pattern lists (largest summed amount, ties by value), ``*_net``
+    whether a line of the side on the first account is net-flagged, ``*_present`` whether
+    the side exists (prefix ``d`` debit, ``c`` credit). Computed with windows over the
+    document key, which the line table is already partitioned on: local sorts, no shuffle.
+    """
+    amt = F.col("local_amount")
+    by = [*DOC_KEY, "_side"]
+    x = (u.withColumn("_side", code("side"))
+         .withColumn("_s_acc", F.sum(amt).over(Window.partitionBy(*by, "account")))
+         .withColumn("_net_acc", F.max(F.coalesce(F.col("net_flag"), F.lit(False))).over(Window.partitionBy(*by, "account")))
+         .withColumn("_s_typ", F.sum(amt).over(Window.partitionBy(*by, "account_type")))
+         .withColumn("_s_par", F.sum(amt).over(Window.partitionBy(*by, "partner_id"))))
+    w_side = Window.partitionBy(*by)
+    x = (x.withColumn("_fa", F.min(F.struct((-F.col("_s_acc")).alias("k"), F.col("account").alias("v"),
+                                            F.col("_net_acc").alias("net"))).over(w_side))
+         .withColumn("_ft", F.min(F.struct((-F.col("_s_typ")).alias("k"), F.col("account_type").alias("v"))).over(w_side))
+         .withColumn("_fp", F.min(F.when(F.col("partner_id").isNotNull(),
+                                         F.struct((-F.col("_s_par")).alias("k"), F.col("partner_id").alias("v"))))
+                     .over(w_side)))
+    w_doc = Window.partitionBy(*DOC_KEY)
+    for side, p in (("S", "d"), ("H", "c")):
+        on = F.col("_side") == side
+        x = (x.withColumn(f"{p}_acc", F.max(F.when(on, F.col("_fa.v"))).over(w_doc))
+             .withColumn(f"{p}_net", F.max(F.when(on, F.col("_fa.net"))).over(w_doc))
+             .withColumn(f"{p}_typ", F.max(F.when(on, F.col("_ft.v"))).over(w_doc))
+             .withColumn(f"{p}_par", F.max(F.when(on, F.col("_fp.v"))).over(w_doc))
+             .withColumn(f"{p}_present", F.max(on).over(w_doc)))
+    return x.drop("_side", "_s_acc", "_net_acc", "_s_typ", "_s_par", "_fa", "_ft", "_fp")
+
+
 def first_accounts(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Posted documents with a supplier line: type, transaction code and the first debit
     and credit accounts of their posting patterns."""
     u = unique_lines(lines)
-    hdr = posted_docs(headers, ["doc_type", "tcode"])
-    k_docs = (u.filter(code("account_type") == "K").select(*DOC_KEY).distinct()
-              .join(hdr, list(DOC_KEY), "inner"))
-    scoped = u.join(k_docs.select(*DOC_KEY), list(DOC_KEY), "left_semi")
-    first = _first_elements(side_patterns(scoped)).select(*DOC_KEY, "d_acc", "c_acc")
-    return k_docs.join(first, list(DOC_KEY), "left")
+    w = Window.partitionBy(*DOC_KEY)
+    firsts = with_side_firsts(u.withColumn("_k", F.max(code("account_type") == "K").over(w)).filter("_k"))
+    docs = firsts.groupBy(*DOC_KEY).agg(F.first("d_acc").alias("d_acc"), F.first("c_acc").alias("c_acc"))
+    return docs.join(posted_docs(headers, ["doc_type", "tcode"]), list(DOC_KEY), "inner")
 
 
 PAYABLE_RULES = (
@@ -140,22 +158,16 @@ def classify_payables(lines: DataFrame, headers: DataFrame, chart: DataFrame, ru
     otherwise. ``exclude_doc_types`` sends document types straight to ``other``.
     """
     u = unique_lines(lines)
+    w = Window.partitionBy(*DOC_KEY)
+    is_k = code("account_type") == "K"
+    flagged = (u.withColumn("_has_k", F.max(is_k).over(w))
+               .withColumn("self_cleared", F.max(is_k & (F.col("clearing_doc") == F.col("doc_id"))).over(w))
+               .filter("_has_k"))
+    firsts = with_side_firsts(flagged)
+    cols = [f"{p}_{c}" for p in ("d", "c") for c in ("acc", "net", "typ", "par", "present")] + ["self_cleared"]
+    per_doc = firsts.groupBy(*DOC_KEY).agg(*[F.first(c).alias(c) for c in cols])
     hdr = posted_docs(headers, ["origin", "doc_type"])
-    k_docs = (u.groupBy(*DOC_KEY)
-              .agg(F.bool_or(code("account_type") == "K").alias("has_k"),
-                   F.bool_or((code("account_type") == "K") & (F.col("clearing_doc") == F.col("doc_id")))
-                   .alias("self_cleared"))
-              .filter("has_k")
-              .join(hdr, list(DOC_KEY), "inner"))
-    scoped = u.join(k_docs.select(*DOC_KEY), list(DOC_KEY), "left_semi")
-    first = _first_elements(side_patterns(scoped))
-    net = (scoped.groupBy(*DOC_KEY, code("side").alias("side"), "account")
-           .agg(F.bool_or(F.coalesce(F.col("net_flag"), F.lit(False))).alias("net")))
-    for side, p in (("S", "d"), ("H", "c")):
-        n = net.filter(F.col("side") == side).select(*DOC_KEY, F.col("account").alias(f"{p}_acc"),
-                                                     F.col("net").alias(f"{p}_net"))
-        first = first.join(n, [*DOC_KEY, f"{p}_acc"], "left")
-    docs = _side_attrs(first, chart).join(k_docs, list(DOC_KEY), "inner")
+    docs = _side_attrs(per_doc.join(hdr, list(DOC_KEY), "inner"), chart)
     paid = (runs.filter(~F.coalesce(F.col("proposal"), F.lit(False)))
             .select("company", "doc_id").distinct().withColumn("in_run", F.lit(True)))
     docs = docs.join(paid, ["company", "doc_id"], "left")
@@ -200,17 +212,17 @@ def classify_receivables(lines: DataFrame, headers: DataFrame, chart: DataFrame)
     Rules 1, 3-6, 9 and 10 need the item not net-flagged.
     """
     u = unique_lines(lines)
-    hdr = posted_docs(headers, ["origin"])
-    items = (u.filter(code("account_type") == "D").join(hdr, list(DOC_KEY), "inner"))
-    d_docs = items.select(*DOC_KEY).distinct()
-    scoped = u.join(d_docs, list(DOC_KEY), "left_semi")
-    first = _side_attrs(_first_elements(side_patterns(scoped)), chart)
-    bank = _bank_accounts(chart).select("company", "account", "bank")
-    bank_lines = (scoped.join(bank, ["company", "account"], "left")
-                  .groupBy(*DOC_KEY)
-                  .agg(F.bool_or((code("side") == "H") & F.coalesce(F.col("bank"), F.lit(False))).alias("credit_bank"),
-                       F.bool_or((code("side") == "S") & F.coalesce(F.col("bank"), F.lit(False))).alias("debit_bank")))
-    j = (items.join(first, list(DOC_KEY), "left").join(bank_lines, list(DOC_KEY), "left"))
+    bank = _bank_accounts(chart).select("company", "account", F.col("bank").alias("_bank"))
+    w = Window.partitionBy(*DOC_KEY)
+    on_bank = F.coalesce(F.col("_bank"), F.lit(False))
+    lb = (u.join(bank, ["company", "account"], "left")
+          .withColumn("_has_d", F.max(code("account_type") == "D").over(w))
+          .filter("_has_d")
+          .withColumn("credit_bank", F.max((code("side") == "H") & on_bank).over(w))
+          .withColumn("debit_bank", F.max((code("side") == "S") & on_bank).over(w)))
+    items = (with_side_firsts(lb).filter(code("account_type") == "D")
+             .join(posted_docs(headers, ["origin"]), list(DOC_KEY), "inner"))
+    j = _side_attrs(items, chart)
 
     role = {}
     for p in ("d", "c"):
