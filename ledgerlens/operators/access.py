@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-from ledgerlens.operators.core import unique_headers
+from ledgerlens.operators.core import materialize, unique_headers
 
 DIALOG_USER = r"^U[0-9]{4}$"
 
@@ -36,3 +36,135 @@ def leaver_mover_access(headers: DataFrame, dormant_days: int = 90) -> DataFrame
             .withColumn("dialog_user", F.col("user_id").rlike(DIALOG_USER)))
 
 
+
+
+# --------------------------------------------------------------------------- authorisations
+#
+# The operators below take the user, role and authorisation extracts of an ERP system:
+#   user_roles(user_id, role, valid_from, valid_to)     role or profile assigned to a user
+#   role_edges(parent, child)                            composite role/profile -> member
+#   role_values(role, auth_id, object, field, low, high) authorisation values of a role
+#   requirements(tcode, object, field, value)            what a transaction checks
+# They are not run on the engagement tables, which hold none of these extracts.
+
+def role_closure(edges: DataFrame, checkpoint_every: int = 1, max_depth: int = 64) -> DataFrame:
+    """Transitive closure of composite roles: (ancestor, member, depth) for every member
+    reachable from a role, the role itself included at depth 0.
+
+    A frontier join runs to a fixpoint: each round joins only the pairs found in the
+    previous round with the edges and keeps the pairs not seen before (``left_anti``), and
+    the closure is checkpointed between rounds so the lineage stays one round deep.
+    Cycles stop because a pair is never added twice.
+    """
+    e = edges.select(F.col("parent").alias("ancestor"), F.col("child").alias("member")).distinct()
+    nodes = e.select(F.col("ancestor").alias("n")).union(e.select(F.col("member").alias("n"))).distinct()
+    closure = nodes.select(F.col("n").alias("ancestor"), F.col("n").alias("member"), F.lit(0).alias("depth"))
+    frontier = e.withColumn("depth", F.lit(1))
+    closure = closure.unionByName(frontier).dropDuplicates(["ancestor", "member"])
+    for depth in range(2, max_depth + 1):
+        step = (frontier.select("ancestor", F.col("member").alias("via"))
+                .join(e.withColumnRenamed("ancestor", "via"), "via")
+                .select("ancestor", "member").distinct()
+                .join(closure.select("ancestor", "member"), ["ancestor", "member"], "left_anti")
+                .withColumn("depth", F.lit(depth)))
+        if depth % checkpoint_every == 0:
+            step = materialize(step)
+        if step.isEmpty():
+            break
+        closure = closure.unionByName(step)
+        frontier = step
+    return closure
+
+
+def expand_grants(user_roles: DataFrame, edges: DataFrame, role_values: DataFrame, as_of) -> DataFrame:
+    """Each active user's authorisation values, through every composite role they hold.
+
+    Active: ``valid_from <= as_of <= valid_to`` (open ends allowed). Returns
+    (user_id, granting_role, role, auth_id, object, field, low, high).
+    """
+    day = F.lit(as_of)
+    active = user_roles.filter((F.coalesce(F.col("valid_from") <= day, F.lit(True)))
+                               & (F.coalesce(F.col("valid_to") >= day, F.lit(True))))
+    closure = role_closure(edges)
+    held = (active.select("user_id", F.col("role").alias("granting_role"))
+            .join(closure.withColumnRenamed("ancestor", "granting_role"), "granting_role", "left")
+            .select("user_id", "granting_role", F.coalesce("member", "granting_role").alias("role")))
+    return held.join(role_values, "role", "inner").select(
+        "user_id", "granting_role", "role", "auth_id", "object", "field", "low", "high")
+
+
+def value_matches(value, low, high):
+    """A required value against a granted value: ``*`` and trailing-``*`` patterns, a
+    low-high range, or equality. Required values starting with ``$`` are not checked."""
+    like = F.regexp_replace(F.regexp_replace(F.regexp_replace(low, r"([%_\\])", r"\\$1"), r"\*", "%"), r"\?", "_")
+    has_range = F.coalesce(F.trim(high), F.lit("")) != ""
+    return (value.startswith("$")
+            | (low == "*")
+            | (F.coalesce(low.contains("*"), F.lit(False)) & F.like(value, like))
+            | (has_range & (value >= low) & (value <= high))
+            | (~has_range & (value == low)))
+
+
+def effective_access(grants: DataFrame, requirements: DataFrame) -> DataFrame:
+    """Transactions each user can run: every required object met, with all of its
+    required fields matched inside one authorisation.
+
+    Requirements are matched against each distinct authorisation once (not per user);
+    users are attached last. Returns (user_id, tcode, granting_role).
+    """
+    auths = grants.select("auth_id", "object", "field", "low", "high").distinct()
+    need = requirements.select("tcode", "object", "field", "value").distinct()
+    per_object = need.groupBy("tcode", "object").agg(F.count_distinct("field").alias("_fields"))
+    met = (need.join(auths, ["object", "field"], "inner")
+           .filter(value_matches(F.col("value"), F.col("low"), F.col("high")))
+           .groupBy("tcode", "object", "auth_id").agg(F.count_distinct("field").alias("_met"))
+           .join(per_object, ["tcode", "object"])
+           .filter(F.col("_met") == F.col("_fields"))
+           .select("tcode", "object", "auth_id"))
+    objects = per_object.groupBy("tcode").agg(F.count(F.lit(1)).alias("_objects"))
+    holders = grants.select("user_id", "granting_role", "auth_id").distinct()
+    return (met.join(holders, "auth_id")
+            .groupBy("user_id", "tcode")
+            .agg(F.count_distinct("object").alias("_objects_met"),
+                 F.array_sort(F.collect_set("granting_role")).alias("granting_roles"))
+            .join(objects, "tcode")
+            .filter(F.col("_objects_met") == F.col("_objects"))
+            .select("user_id", "tcode", "granting_roles"))
+
+
+def access_conflicts(access: DataFrame, rulebook: DataFrame) -> DataFrame:
+    """Users holding every transaction of a segregation rule (2-4 transactions each).
+
+    ``rulebook(rule_id, tcode)``; ``access(user_id, tcode, granting_roles)``.
+    """
+    size = rulebook.groupBy("rule_id").agg(F.count_distinct("tcode").alias("_size"))
+    held = access.join(rulebook.select("rule_id", "tcode").distinct(), "tcode")
+    return (held.groupBy("user_id", "rule_id")
+            .agg(F.count_distinct("tcode").alias("_held"), F.array_sort(F.collect_set("tcode")).alias("tcodes"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("granting_roles")))).alias("granting_roles"))
+            .join(size, "rule_id").filter(F.col("_held") == F.col("_size"))
+            .select("user_id", "rule_id", "tcodes", "granting_roles"))
+
+
+def scoped_access_conflicts(conflicts: DataFrame, scopes: DataFrame) -> DataFrame:
+    """Conflicts whose transactions also overlap in company code.
+
+    ``scopes(user_id, tcode, low, high)`` are the company-code ranges under which a user
+    can run a transaction (``high`` blank for a single value, ``*`` for all). A
+    conflict is scoped when every pair of its transactions shares a company range; the
+    pair check is an equi join on the user with a range-overlap residual.
+    """
+    s = scopes.select("user_id", "tcode", "low",
+                      F.when(F.coalesce(F.trim("high"), F.lit("")) == "", F.col("low")).otherwise(F.col("high")).alias("high"))
+    pairs = (conflicts.select("user_id", "rule_id", F.explode("tcodes").alias("t1"), "tcodes")
+             .select("user_id", "rule_id", "t1", F.explode("tcodes").alias("t2"), F.size("tcodes").alias("_n"))
+             .filter(F.col("t1") < F.col("t2")))
+    a = s.select("user_id", F.col("tcode").alias("t1"), F.col("low").alias("l1"), F.col("high").alias("h1"))
+    b = s.select("user_id", F.col("tcode").alias("t2"), F.col("low").alias("l2"), F.col("high").alias("h2"))
+    overlap = ((F.col("l1") == "*") | (F.col("l2") == "*")
+               | ((F.col("l1") <= F.col("h2")) & (F.col("l2") <= F.col("h1"))))
+    ok = (pairs.join(a, ["user_id", "t1"]).join(b, ["user_id", "t2"]).filter(overlap)
+          .select("user_id", "rule_id", "t1", "t2", "_n").distinct()
+          .groupBy("user_id", "rule_id", "_n").agg(F.count(F.lit(1)).alias("_pairs"))
+          .filter(F.col("_pairs") == F.col("_n") * (F.col("_n") - 1) / 2))
+    return conflicts.join(ok.select("user_id", "rule_id"), ["user_id", "rule_id"], "left_semi")

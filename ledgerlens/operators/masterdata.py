@@ -212,3 +212,21 @@ def normalize_keys(partners: DataFrame) -> DataFrame:
     return (p.join(shared, "name_key", "left")
             .select("partner_id", "id_key", "name_key", F.coalesce(F.col("name_collides"), F.lit(False))
                     .alias("name_collides")))
+
+
+def credit_limits(credit: DataFrame, areas: DataFrame) -> DataFrame:
+    """Effective credit limit per customer and credit area.
+
+    ``credit(customer, credit_area, individual_limit, credit_account)``, ``areas(credit_area,
+    default_limit)``. A customer's own limit is its individual limit, else the area
+    default; the effective limit is the greater of that and the own limit of its credit
+    account (another customer whose limit it shares).
+    """
+    own = (credit.join(areas, "credit_area", "left")
+           .withColumn("own_limit", F.coalesce(F.col("individual_limit"), F.col("default_limit"))))
+    account = own.select(F.col("customer").alias("credit_account"), "credit_area",
+                         F.col("own_limit").alias("account_limit"))
+    return (own.join(account, ["credit_account", "credit_area"], "left")
+            .select("customer", "credit_area", "individual_limit", "default_limit", "own_limit", "credit_account",
+                    "account_limit",
+                    F.greatest(F.col("own_limit"), F.col("account_limit")).alias("effective_limit")))
