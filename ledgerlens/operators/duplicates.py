@@ -75,13 +75,14 @@ def test_keys(invoices: DataFrame) -> DataFrame:
             .filter("valid").drop("valid"))
 
 
-def duplicate_invoices(lines: DataFrame, headers: DataFrame, partners: DataFrame) -> DataFrame:
+def duplicate_invoices(lines: DataFrame, headers: DataFrame, partners: DataFrame,
+                       invoices: DataFrame | None = None) -> DataFrame:
     """Supplier invoices agreeing with another invoice under one of six tests.
 
     ``test`` is the lowest test hit and ``matches`` the number of other documents
     agreeing under it. All invoices are tested, not only exact copies.
     """
-    inv = supplier_invoices(lines, headers, partners)
+    inv = invoices if invoices is not None else supplier_invoices(lines, headers, partners)
     keys = test_keys(inv)
     kcols = ["company", "test"] + [f"k_{f}" for f in KEY_FIELDS]
     counts = keys.groupBy(*kcols).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
@@ -98,19 +99,23 @@ def reversed_documents(headers: DataFrame) -> DataFrame:
             .select("company", F.col("reversal_of").alias("doc_id")).distinct())
 
 
-def duplicate_payments(lines: DataFrame, headers: DataFrame, partners: DataFrame, runs: DataFrame) -> DataFrame:
+def duplicate_payments(lines: DataFrame, headers: DataFrame, partners: DataFrame, runs: DataFrame,
+                       invoices: DataFrame | None = None, matches: DataFrame | None = None) -> DataFrame:
     """Pairs of duplicate invoices that were each paid, by different payment documents.
 
     Reversed invoices and reversed payments are left out. Only invoices that are in a
-    duplicate group, paid and not reversed reach the pair join.
+    duplicate group, paid and not reversed reach the pair join. ``invoices``
+    (``supplier_invoices``) and ``matches`` (``match_payments``) may be passed in when an
+    audit run has already written them.
     """
-    inv = supplier_invoices(lines, headers, partners)
+    inv = invoices if invoices is not None else supplier_invoices(lines, headers, partners)
     keys = test_keys(inv)
     kcols = ["company", "test"] + [f"k_{f}" for f in KEY_FIELDS]
     counts = keys.groupBy(*kcols).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
     dup_keys = keys.join(counts.drop("n"), kcols, "left_semi")
     rev = reversed_documents(headers)
-    paid = (match_payments(lines, headers, runs).filter(F.col("source").isNotNull())
+    matches = matches if matches is not None else match_payments(lines, headers, runs)
+    paid = (matches.filter(F.col("source").isNotNull())
             .groupBy(*DOC_KEY).agg(F.min("payment_doc").alias("payment_doc"))
             .join(rev, ["company", "doc_id"], "left_anti")
             .join(rev.withColumnRenamed("doc_id", "payment_doc"), ["company", "payment_doc"], "left_anti"))

@@ -52,11 +52,14 @@ def ap_audit_run(spark: SparkSession, root: str, run: str = "ap_audit_run") -> D
     classes = _stage(spark, run, "classify_payables",
                      subledger.classify_payables(x.doc_lines, x.doc_headers, chart, x.payment_runs))
     timely = _stage(spark, run, "payment_timeliness", subledger.payment_timeliness(x.doc_lines, x.doc_headers))
-    _stage(spark, run, "match_payments", subledger.match_payments(x.doc_lines, x.doc_headers, x.payment_runs))
+    matches = _stage(spark, run, "match_payments",
+                     subledger.match_payments(x.doc_lines, x.doc_headers, x.payment_runs))
+    invoices = _stage(spark, run, "supplier_invoices",
+                      duplicates.supplier_invoices(x.doc_lines, x.doc_headers, x.partners))
     dups = _stage(spark, run, "duplicate_invoices",
-                  duplicates.duplicate_invoices(x.doc_lines, x.doc_headers, x.partners))
+                  duplicates.duplicate_invoices(x.doc_lines, x.doc_headers, x.partners, invoices))
     _stage(spark, run, "duplicate_payments",
-           duplicates.duplicate_payments(x.doc_lines, x.doc_headers, x.partners, x.payment_runs))
+           duplicates.duplicate_payments(x.doc_lines, x.doc_headers, x.partners, x.payment_runs, invoices, matches))
     k = (items.filter(F.col("account_type") == "K")
          .join(timely.select(*LINE_KEY, "timeliness"), list(LINE_KEY), "left")
          .groupBy(*DOC_KEY)
