@@ -67,3 +67,91 @@ def test_credit_limit_takes_the_greater_of_own_and_account(spark):
     areas = spark.createDataFrame([("A1", 1000.0)], "credit_area string, default_limit double")
     got = {r.customer: r.effective_limit for r in masterdata.credit_limits(credit, areas).collect()}
     assert got == {"C1": 5000.0, "C2": 5000.0, "C3": 100.0}
+
+
+def test_turnaround_bands_and_suspicious_claims(spark):
+    from ledgerlens.operators.aftersales import part_usage, repair_turnaround, suspicious_claims
+
+    north = spark.createDataFrame([("N", "J1", dt.date(2024, 1, 1), dt.date(2024, 1, 11))],
+                                  "region string, job_id string, received date, repaired date")
+    south = spark.createDataFrame([("S", "J2", dt.date(2024, 1, 20), dt.date(2024, 1, 1), "x")],
+                                  "region string, job_id string, repaired date, received date, extra string")
+    t = {r.job_id: (r.days, r.band) for r in repair_turnaround([north, south], [("repair", "received", "repaired")]).collect()}
+    assert t == {"J1": (10, "2-10"), "J2": (19, "11-20")}
+    claims = spark.createDataFrame([
+        ("J1", "AB12345", "DE", True, True, 10.0, 5.0, 20.0),
+        ("J2", "AB12345", "FR", False, True, 10.0, 15.0, 20.0),
+        ("J3", "0000000", "DE", True, False, 1.0, 1.0, 2.0)],
+        "job_id string, serial string, country string, in_warranty boolean, maker_pays boolean, "
+        "labour_cost double, parts_cost double, total_cost double")
+    got = {r.job_id: (r.out_of_warranty_paid, r.junk_serial, r.several_countries, r.shares_above_total)
+           for r in suspicious_claims(claims).collect()}
+    assert got == {"J1": (False, False, True, False), "J2": (True, False, True, True), "J3": (False, True, False, False)}
+    parts = spark.createDataFrame([("J1", "U1", "P100-A", 5.0), ("J2", "U1", "P100-B", 7.0), ("J3", "U2", "P100", 1.0)],
+                                  "job_id string, serial string, part_code string, cost double")
+    u = {r.part_code: (r.jobs, r.base_jobs, r.most_jobs_one_unit) for r in part_usage(parts).collect()}
+    assert u == {"P100-A": (1, 3, 2), "P100-B": (1, 3, 2), "P100": (1, 3, 2)}
+
+
+def test_channel_stock_and_tax_rates(spark):
+    from ledgerlens.operators.channel import channel_stock, effective_tax_rates
+
+    weekly = spark.createDataFrame([("D1", "M1", 1, 10, 4, 16), ("D1", "M1", 2, 0, 3, 12)],
+                                   "dealer string, model string, week int, sell_in int, sell_out int, reported_stock int")
+    opening = spark.createDataFrame([("D1", "M1", 10)], "dealer string, model string, opening_stock int")
+    got = [(r.week, r.computed_stock, r.difference) for r in channel_stock(weekly, opening).orderBy("week").collect()]
+    assert got == [(1, 16, 0), (2, 13, 1)]
+    filings = spark.createDataFrame([("E1", "tax", "thousands", 250.0, 0.0), ("E1", "income", "millions", 1.0, 0.0)],
+                                    "entity string, metric string, unit string, y2023 double, y2024 double")
+    rates = {r.year: (r.rate, r.band) for r in effective_tax_rates(filings, {"y2023": 2023, "y2024": 2024}).collect()}
+    assert rates == {2023: (25.0, "20-30"), 2024: (None, None)}
+
+
+def test_controls_one_scan_per_table_and_transports(spark):
+    from ledgerlens.operators.controls import ControlRule, control_coverage, evaluate_controls, transport_audit
+
+    # Made-up settings rows for the test.
+    locations = spark.createDataFrame([("1000", "L1", "X"), ("1000", "L2", "")], "plant string, loc string, neg_stock string")
+    clients = spark.createDataFrame([("100", "P", "1"), ("200", "T", "0")], "client string, role string, locked string")
+    rules = [ControlRule("NEG_STOCK", "locations", ["plant", "loc"], "neg_stock = 'X'", ["neg_stock"]),
+             ControlRule("CLIENT_PROD", "clients", ["client"], "role <> 'P'", ["role"]),
+             ControlRule("CLIENT_LOCK", "clients", ["client"], "role = 'P' AND locked <> '1'")]
+    got = {(r.control_id, r.object_key): r.failed
+           for r in evaluate_controls({"locations": locations, "clients": clients}, rules, "ERP1").collect()}
+    assert got == {("NEG_STOCK", "1000|L1"): True, ("NEG_STOCK", "1000|L2"): False, ("CLIENT_PROD", "100"): False,
+                   ("CLIENT_PROD", "200"): True, ("CLIENT_LOCK", "100"): False, ("CLIENT_LOCK", "200"): False}
+    req = spark.createDataFrame([("K1", "W", "ANNA", "DEV"), ("K2", "W", "BEN", "PRD")],
+                                "request_id string, request_type string, owner string, origin_system string")
+    imp = spark.createDataFrame([("K1", "PRD", "anna", None, 0), ("K2", "PRD", "OPS", None, 8)],
+                                "request_id string, target_system string, imported_by string, imported_at timestamp, return_code int")
+    t = {r.request_id: (r.import_status, r.foreign_origin, r.self_imported)
+         for r in transport_audit(req, imp, ["DEV"]).collect()}
+    assert t == {"K1": ("ok", False, True), "K2": ("error", True, False)}
+    eu = spark.createDataFrame([("C1", "X", "")], "control_id string, erp string, crm string")
+    us = spark.createDataFrame([("C2", "X")], "control_id string, crm string")
+    progress = spark.createDataFrame([("E1", 1, "C1", True, True), ("E1", 1, "C2", True, False)],
+                                     "entity string, week int, control_id string, planned boolean, tested boolean")
+    matrix, weekly = control_coverage([eu, us], ["erp", "crm"], progress)
+    assert sorted(tuple(r) for r in matrix.collect()) == [("C1", "erp"), ("C2", "crm")]
+    assert [tuple(r) for r in weekly.collect()] == [("E1", 1, 2, 1)]
+
+
+def test_partner_sales_flags_and_monthly_units(spark):
+    from decimal import Decimal
+
+    from ledgerlens.operators.channel import partner_sales
+
+    rates = spark.createDataFrame([("M", "USD", "EUR", "79759898", Decimal("-1.10000"), None, None)],
+                                  "rate_type string, from_currency string, to_currency string, valid_from_inv string, "
+                                  "rate decimal(12,5), from_factor int, to_factor int")
+    currencies = spark.createDataFrame([], "currency string, decimals int")
+    a = spark.createDataFrame([("V1", "P1", dt.date(2024, 2, 1), 2, Decimal("10.00"), Decimal("20.00"), "USD")] * 2,
+                              "vendor string, product string, report_date date, units int, unit_price decimal(19,4), "
+                              "amount decimal(19,4), currency string")
+    b = spark.createDataFrame([("V1", "P1", dt.date(2024, 2, 9), 1, Decimal("12.00"), Decimal("12.00"), "USD")],
+                              "vendor string, product string, report_date date, units int, unit_price decimal(19,4), "
+                              "amount decimal(19,4), currency string")
+    lines, monthly = partner_sales([a, b], rates, currencies)
+    assert lines.filter("repeated").count() == 2 and lines.filter("several_prices").count() == 3
+    m = monthly.first()
+    assert (m.units, float(m.amount_eur)) == (5, round(52 / 1.1, 4))
