@@ -152,13 +152,18 @@ def consolidate_regions(figures: DataFrame, watchlist: DataFrame, loaded: DataFr
     return new.select(*CONSOLIDATION_KEY, "amount")
 
 
-def key_accounts(figures: DataFrame, per_company: int = 10) -> DataFrame:
+def key_accounts(figures: DataFrame, per_company: int = 10, buckets: int = 64) -> DataFrame:
     """Watch list: the top customers and suppliers by total figure per company.
 
-    The top-n per company is a ranking over per-partner totals, one row per partner.
+    A two-phase top-n: partners are ranked within hash buckets of a company first, and
+    only each bucket's top ``per_company`` meet in the final ranking, so no task sorts all
+    partners of a large company.
     """
     totals = (figures.filter(F.col("figure").isin("supplier_spend", "key_account_sales"))
-              .groupBy("company", "figure", "partner_id").agg(F.sum(F.abs("amount")).alias("_t")))
-    w = Window.partitionBy("company", "figure").orderBy(F.col("_t").desc(), F.col("partner_id"))
-    return totals.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= per_company).select("partner_id")
-
+              .groupBy("company", "figure", "partner_id").agg(F.sum(F.abs("amount")).alias("_t"))
+              .withColumn("_b", F.pmod(F.xxhash64("partner_id"), F.lit(buckets))))
+    order = [F.col("_t").desc(), F.col("partner_id")]
+    local = (totals.withColumn("_r", F.row_number().over(Window.partitionBy("company", "figure", "_b").orderBy(*order)))
+             .filter(F.col("_r") <= per_company))
+    final = local.withColumn("_r", F.row_number().over(Window.partitionBy("company", "figure").orderBy(*order)))
+    return final.filter(F.col("_r") <= per_company).select("partner_id")
