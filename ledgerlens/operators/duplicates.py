@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import MONEY, alnum_key, code, text_shape
 from ledgerlens.functions.similarity import jaro_winkler_udf
-from ledgerlens.operators.core import DOC_KEY, unique_lines
+from ledgerlens.operators.core import DOC_KEY, materialize, unique_lines
 from ledgerlens.operators.subledger import item_lines, match_payments, posted_docs
 
 # The six tests: which of supplier, date, amount, reference and name must agree.
@@ -59,6 +59,15 @@ def supplier_invoices(lines: DataFrame, headers: DataFrame, partners: DataFrame,
                     F.when(F.col("name") != "", F.col("name")).alias("name")))
 
 
+def invoice_table(lines: DataFrame, headers: DataFrame, partners: DataFrame, invoices: DataFrame | None = None,
+                  doc_types: Sequence[str] = ("KR", "RE")) -> DataFrame:
+    """``supplier_invoices`` computed once and checkpointed (one row per invoice document),
+    since the duplicate tests read it from several branches; or the table passed in."""
+    if invoices is not None:
+        return invoices
+    return materialize(supplier_invoices(lines, headers, partners, doc_types))
+
+
 def test_keys(invoices: DataFrame) -> DataFrame:
     """One row per (invoice, test) whose compared fields are all present, with its key."""
     src = {"supplier": F.col("partner_id"), "date": F.col("date"), "amount": F.col("amount"),
@@ -82,7 +91,7 @@ def duplicate_invoices(lines: DataFrame, headers: DataFrame, partners: DataFrame
     ``test`` is the lowest test hit and ``matches`` the number of other documents
     agreeing under it. All invoices are tested, not only exact copies.
     """
-    inv = invoices if invoices is not None else supplier_invoices(lines, headers, partners)
+    inv = invoice_table(lines, headers, partners, invoices)
     keys = test_keys(inv)
     kcols = ["company", "test"] + [f"k_{f}" for f in KEY_FIELDS]
     counts = keys.groupBy(*kcols).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
@@ -108,7 +117,7 @@ def duplicate_payments(lines: DataFrame, headers: DataFrame, partners: DataFrame
     (``supplier_invoices``) and ``matches`` (``match_payments``) may be passed in when an
     audit run has already written them.
     """
-    inv = invoices if invoices is not None else supplier_invoices(lines, headers, partners)
+    inv = invoice_table(lines, headers, partners, invoices)
     keys = test_keys(inv)
     kcols = ["company", "test"] + [f"k_{f}" for f in KEY_FIELDS]
     counts = keys.groupBy(*kcols).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
@@ -119,30 +128,33 @@ def duplicate_payments(lines: DataFrame, headers: DataFrame, partners: DataFrame
             .groupBy(*DOC_KEY).agg(F.min("payment_doc").alias("payment_doc"))
             .join(rev, ["company", "doc_id"], "left_anti")
             .join(rev.withColumnRenamed("doc_id", "payment_doc"), ["company", "payment_doc"], "left_anti"))
-    cand = dup_keys.join(paid, list(DOC_KEY), "inner")
-    a = cand.select(*kcols, *[F.col(c).alias(f"a_{c}") for c in ("fiscal_year", "doc_id", "payment_doc")])
-    b = cand.select(*kcols, *[F.col(c).alias(f"b_{c}") for c in ("fiscal_year", "doc_id", "payment_doc")])
+    # Only paid, unreversed invoices in a duplicate group remain: a small set, read by both
+    # sides of the pair join, so it is checkpointed once.
+    cand = materialize(dup_keys.join(paid, list(DOC_KEY), "inner")
+                       .join(inv.select(*DOC_KEY, "amount"), list(DOC_KEY), "inner"))
+    side = ("fiscal_year", "doc_id", "payment_doc", "amount")
+    a = cand.select(*kcols, *[F.col(c).alias(f"a_{c}") for c in side])
+    b = cand.select(*kcols, *[F.col(c).alias(f"b_{c}") for c in side])
     pairs = (a.join(b, kcols, "inner")
              .filter(((F.col("a_doc_id") < F.col("b_doc_id"))
                       | ((F.col("a_doc_id") == F.col("b_doc_id")) & (F.col("a_fiscal_year") < F.col("b_fiscal_year"))))
                      & (F.col("a_payment_doc") != F.col("b_payment_doc")))
-             .groupBy("company", "a_fiscal_year", "a_doc_id", "b_fiscal_year", "b_doc_id", "a_payment_doc", "b_payment_doc")
+             .groupBy("company", "a_fiscal_year", "a_doc_id", "b_fiscal_year", "b_doc_id", "a_payment_doc", "b_payment_doc",
+                      "a_amount", "b_amount")
              .agg(F.min("test").alias("test")))
-    amounts = inv.select(*DOC_KEY, "amount")
-    pay_total = (item_lines(lines, headers, [], types=["K"])
+    pay_docs = cand.select("company", F.col("payment_doc").alias("doc_id")).distinct()
+    pay_total = (item_lines(lines, headers, [], types=["K"]).join(pay_docs, ["company", "doc_id"], "left_semi")
                  .groupBy("company", F.col("doc_id").alias("payment_doc"))
                  .agg(F.sum("local_amount").cast(MONEY).alias("total")))
     out = pairs
     for p in ("a", "b"):
-        out = (out.join(amounts.select("company", F.col("fiscal_year").alias(f"{p}_fiscal_year"),
-                                       F.col("doc_id").alias(f"{p}_doc_id"), F.col("amount").alias(f"amount_{p}")),
-                        ["company", f"{p}_fiscal_year", f"{p}_doc_id"], "left")
-               .join(pay_total.select("company", F.col("payment_doc").alias(f"{p}_payment_doc"),
-                                      F.col("total").alias(f"payment_total_{p}")),
-                     ["company", f"{p}_payment_doc"], "left"))
+        out = out.join(pay_total.select("company", F.col("payment_doc").alias(f"{p}_payment_doc"),
+                                        F.col("total").alias(f"payment_total_{p}")),
+                       ["company", f"{p}_payment_doc"], "left")
     return out.select("company", F.col("a_doc_id").alias("doc_a"), F.col("b_doc_id").alias("doc_b"), "test",
                       F.col("a_payment_doc").alias("payment_a"), F.col("b_payment_doc").alias("payment_b"),
-                      "amount_a", "amount_b", "payment_total_a", "payment_total_b")
+                      F.col("a_amount").alias("amount_a"), F.col("b_amount").alias("amount_b"),
+                      "payment_total_a", "payment_total_b")
 
 
 def similar_supplier_payments(lines: DataFrame, headers: DataFrame, partners: DataFrame,
@@ -153,7 +165,7 @@ def similar_supplier_payments(lines: DataFrame, headers: DataFrame, partners: Da
     ``amount_tolerance``), one side spread over the neighbouring buckets, so the
     similarity UDF only sees pairs that already agree on reference and amount.
     """
-    inv = supplier_invoices(lines, headers, partners, ("KR", "RE", "KG")).filter(F.col("reference").isNotNull())
+    inv = invoice_table(lines, headers, partners, doc_types=("KR", "RE", "KG")).filter(F.col("reference").isNotNull())
     bucket = F.floor(F.col("amount") / F.lit(amount_tolerance))
     a = inv.select("company", "reference", F.col("doc_id").alias("doc_a"), F.col("partner_id").alias("partner_a"),
                    F.col("amount").alias("amount_a"), F.col("name").alias("name_a"),
@@ -177,7 +189,7 @@ def invoice_number_patterns(lines: DataFrame, headers: DataFrame, partners: Data
     number of the same company and supplier; the look-up is a semi join on the number,
     so a supplier with many invoices is not compared pairwise.
     """
-    inv = (supplier_invoices(lines, headers, partners).filter(F.col("reference").isNotNull())
+    inv = (invoice_table(lines, headers, partners).filter(F.col("reference").isNotNull())
            .withColumn("shape", text_shape("reference"))
            .withColumn("number", F.regexp_replace("reference", r"[^0-9]", "").try_cast("decimal(38,0)")))
     numbers = (inv.filter(F.col("number").isNotNull())
