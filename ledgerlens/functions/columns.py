@@ -93,27 +93,42 @@ def parse_amount_guess(c: str | Column) -> Column:
     ('12,5' reads as 125). Returns decimal(19,4), null when the text does not parse.
     """
     s = F.regexp_replace(col(c), r"[ *]", "")
-    negative = F.instr(s, "-") > 0
     body = F.regexp_replace(s, "-", "")
-    n_dot = F.length(body) - F.length(F.regexp_replace(body, r"\.", ""))
-    n_comma = F.length(body) - F.length(F.regexp_replace(body, ",", ""))
-    last_dot = F.when(n_dot > 0, F.length(body) - F.instr(F.reverse(body), ".") + 1).otherwise(0)
-    last_comma = F.when(n_comma > 0, F.length(body) - F.instr(F.reverse(body), ",") + 1).otherwise(0)
-    comma_as_point = F.regexp_replace(F.regexp_replace(body, r"\.", ""), ",", ".")
-    no_commas = F.regexp_replace(body, ",", "")
-    no_dots = F.regexp_replace(body, r"\.", "")
-    normalised = (
-        F.when((n_dot > 0) & (n_comma > 0),
-               F.when(last_dot > last_comma, no_commas).otherwise(comma_as_point))
-        .when(n_dot > 1, no_dots)
-        .when(n_comma > 1, no_commas)
-        .when(n_dot == 1, F.when(body.rlike(r"\.[0-9]{2}$"), body).otherwise(no_dots))
-        .when(n_comma == 1, F.when(body.rlike(r",[0-9]{2}$"), comma_as_point).otherwise(no_commas))
-        .otherwise(body)
-    )
+    last_separator = F.regexp_extract(body, r"([.,])[^.,]*$", 1)
+    point = (F.when(body.contains(".") & body.contains(","), last_separator)
+             .when(body.rlike(r"^[^.,]*[.,][0-9]{2}$"), last_separator)
+             .otherwise(F.lit("")))
+    normalised = (F.when(point == ".", F.regexp_replace(body, ",", ""))
+                  .when(point == ",", F.translate(F.regexp_replace(body, r"\.", ""), ",", "."))
+                  .otherwise(F.regexp_replace(body, r"[.,]", "")))
     value = normalised.try_cast(MONEY)
-    value = F.when(negative, -value).otherwise(value).cast(MONEY)
-    return F.when(F.instr(s, "E-") > 0, F.lit(0).cast(MONEY)).otherwise(value)
+    value = F.when(s.contains("-"), -value).otherwise(value).cast(MONEY)
+    return F.when(s.contains("E-"), F.lit(0).cast(MONEY)).otherwise(value)
+
+
+def with_parsed_amount(df, source: str, out: str):
+    """``df`` with ``out`` = ``parse_amount_guess(source)``, built in stages.
+
+    Each intermediate (cleaned text, digits and separators, decimal point) is its own
+    column, referenced by name in the next step, so the planner keeps them as separate
+    projections instead of inlining one large expression several times.
+    """
+    t = f"_{out}"
+    df = (df.withColumn(f"{t}_s", F.regexp_replace(col(source), r"[ *]", ""))
+          .withColumn(f"{t}_b", F.regexp_replace(F.col(f"{t}_s"), "-", "")))
+    b = F.col(f"{t}_b")
+    df = df.withColumn(f"{t}_p", F.when(b.contains(".") & b.contains(","), F.regexp_extract(b, r"([.,])[^.,]*$", 1))
+                       .when(b.rlike(r"^[^.,]*[.,][0-9]{2}$"), F.regexp_extract(b, r"([.,])", 1))
+                       .otherwise(F.lit("")))
+    p = F.col(f"{t}_p")
+    df = df.withColumn(f"{t}_n", F.when(p == ".", F.regexp_replace(b, ",", ""))
+                       .when(p == ",", F.translate(F.regexp_replace(b, r"\.", ""), ",", "."))
+                       .otherwise(F.regexp_replace(b, r"[.,]", "")).try_cast(MONEY))
+    s_ = F.col(f"{t}_s")
+    v = F.col(f"{t}_n")
+    df = df.withColumn(out, F.when(s_.contains("E-"), F.lit(0).cast(MONEY))
+                       .otherwise(F.when(s_.contains("-"), -v).otherwise(v).cast(MONEY)))
+    return df.drop(f"{t}_s", f"{t}_b", f"{t}_p", f"{t}_n")
 
 
 def month_ends(start: str | Column, end: str | Column) -> Column:

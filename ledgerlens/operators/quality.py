@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import MONEY, SENTINEL_DATE, code, is_blank, parse_amount_guess, real_date, signed
+from ledgerlens.functions.columns import MONEY, SENTINEL_DATE, code, is_blank, real_date, signed, with_parsed_amount
 from ledgerlens.operators.core import DOC_KEY, LINE_KEY, checked_broadcast, reconcile, unique_lines
 from ledgerlens.operators.ledger import PERIOD_COLS, manual_flag, posted_lines
 from ledgerlens.operators.subledger import item_lines
@@ -203,12 +203,10 @@ AMOUNT_FIELDS = ("NETPR", "MENGE", "NETWR")
 
 def parse_amount_text(changes: DataFrame, fields: Sequence[str] = AMOUNT_FIELDS) -> DataFrame:
     """Amount changes with old and new text values parsed in guess mode."""
-    c = changes.filter(code("field").isin(list(fields)))
-    old = parse_amount_guess("old_value")
-    new = parse_amount_guess("new_value")
-    return c.select("object_id", "change_id", "field", "action", "old_value", "new_value",
-                    old.alias("old_amount"), new.alias("new_amount"),
-                    (old.isNull() | new.isNull()).alias("parse_failed"))
+    c = changes.filter(code("field").isin(list(fields))).select(
+        "object_id", "change_id", "field", "action", "old_value", "new_value")
+    parsed = with_parsed_amount(with_parsed_amount(c, "old_value", "old_amount"), "new_value", "new_amount")
+    return parsed.withColumn("parse_failed", F.col("old_amount").isNull() | F.col("new_amount").isNull())
 
 
 def company_scope(companies: DataFrame, headers: DataFrame, po_lines: DataFrame, cutoff: dt.date) -> DataFrame:

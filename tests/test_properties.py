@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import parse_amount_guess
+from ledgerlens.functions.columns import parse_amount_guess, with_parsed_amount
 from ledgerlens.operators import ledger
 
 
@@ -42,6 +42,8 @@ def test_rendered_amounts_parse_back(spark, cases):
     df = spark.createDataFrame(rows, "text string, value decimal(19,4)")
     bad = df.filter(~parse_amount_guess("text").eqNullSafe(F.col("value"))).collect()
     assert not bad, bad[:5]
+    staged = with_parsed_amount(df, "text", "parsed").filter(~F.col("parsed").eqNullSafe(F.col("value"))).collect()
+    assert not staged, staged[:5]
 
 
 @settings(max_examples=3, deadline=None)
