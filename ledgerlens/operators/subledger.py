@@ -122,16 +122,6 @@ def with_side_firsts(u: DataFrame) -> DataFrame:
     return x.drop("_side", "_s_acc", "_net_acc", "_s_typ", "_s_par", "_fa", "_ft", "_fp")
 
 
-def first_accounts(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Posted documents with a supplier line: type, transaction code and the first debit
-    and credit accounts of their posting patterns."""
-    u = unique_lines(lines)
-    w = Window.partitionBy(*DOC_KEY)
-    firsts = with_side_firsts(u.withColumn("_k", F.max(code("account_type") == "K").over(w)).filter("_k"))
-    docs = firsts.groupBy(*DOC_KEY).agg(F.first("d_acc").alias("d_acc"), F.first("c_acc").alias("c_acc"))
-    return docs.join(posted_docs(headers, ["doc_type", "tcode"]), list(DOC_KEY), "inner")
-
-
 PAYABLE_RULES = (
     # (rule id, debit, credit, condition name, class)
     (1, "supplier", "cost", "self_not_logistics", "other"),
@@ -153,9 +143,22 @@ def classify_payables(lines: DataFrame, headers: DataFrame, chart: DataFrame, ru
                       exclude_doc_types: Sequence[str] = ()) -> DataFrame:
     """Class of each posted document with a supplier line, by the first matching rule.
 
-    A side is *supplier* when its first account type is K, *bank* when its first account
-    is a bank account or a line of the side on that account is net-flagged, *cost*
-    otherwise. ``exclude_doc_types`` sends document types straight to ``other``.
+    See ``payable_documents``, which also keeps each document's type, transaction code
+    and first debit and credit accounts.
+    """
+    return (payable_documents(lines, headers, chart, runs, exclude_doc_types)
+            .select(*DOC_KEY, "doc_class", "rule_id"))
+
+
+def payable_documents(lines: DataFrame, headers: DataFrame, chart: DataFrame, runs: DataFrame,
+                      exclude_doc_types: Sequence[str] = ()) -> DataFrame:
+    """Posted documents with a supplier line, their class and the rule that decided it.
+
+    Also returns the document type, transaction code and the first debit and credit
+    accounts (``d_acc``, ``c_acc``) the rules looked at. A side is *supplier* when its
+    first account type is K, *bank* when its first account is a bank account or a line of
+    the side on that account is net-flagged, *cost* otherwise. ``exclude_doc_types``
+    sends document types straight to ``other``.
     """
     u = unique_lines(lines)
     w = Window.partitionBy(*DOC_KEY)
@@ -166,7 +169,7 @@ def classify_payables(lines: DataFrame, headers: DataFrame, chart: DataFrame, ru
     firsts = with_side_firsts(flagged)
     cols = [f"{p}_{c}" for p in ("d", "c") for c in ("acc", "net", "typ", "par", "present")] + ["self_cleared"]
     per_doc = firsts.groupBy(*DOC_KEY).agg(*[F.first(c).alias(c) for c in cols])
-    hdr = posted_docs(headers, ["origin", "doc_type"])
+    hdr = posted_docs(headers, ["origin", "doc_type", "tcode"])
     docs = _side_attrs(per_doc.join(hdr, list(DOC_KEY), "inner"), chart)
     paid = (runs.filter(~F.coalesce(F.col("proposal"), F.lit(False)))
             .select("company", "doc_id").distinct().withColumn("in_run", F.lit(True)))
@@ -201,7 +204,8 @@ def classify_payables(lines: DataFrame, headers: DataFrame, chart: DataFrame, ru
             pred = role["c"][credit] & pred
         chain = chain.when(pred, F.struct(F.lit(rid).alias("rule_id"), F.lit(cls).alias("doc_class")))
     chain = chain.otherwise(F.struct(F.lit(13).alias("rule_id"), F.lit("other").alias("doc_class")))
-    return docs.select(*DOC_KEY, chain.alias("r")).select(*DOC_KEY, "r.doc_class", "r.rule_id")
+    return docs.select(*DOC_KEY, "doc_type", "tcode", "d_acc", "c_acc", chain.alias("r")).select(
+        *DOC_KEY, "doc_type", "tcode", "d_acc", "c_acc", "r.doc_class", "r.rule_id")
 
 
 def classify_receivables(lines: DataFrame, headers: DataFrame, chart: DataFrame) -> DataFrame:

@@ -35,9 +35,8 @@ def predict_document_class(spark: SparkSession, root: str, train_all: bool = Fal
     """
     x = Extract(spark, root)
     chart = ledger.chart_of_accounts(x.accounts, x.companies)
-    classes = subledger.classify_payables(x.doc_lines, x.doc_headers, chart, x.payment_runs)
     texts = ledger.resolve_lookup(x.accounts).select("company", "account", "description")
-    docs = (subledger.first_accounts(x.doc_lines, x.doc_headers).join(classes, list(DOC_KEY), "inner")
+    docs = (subledger.payable_documents(x.doc_lines, x.doc_headers, chart, x.payment_runs)
             .join(texts.select("company", F.col("account").alias("d_acc"), F.col("description").alias("debit_text")),
                   ["company", "d_acc"], "left")
             .join(texts.select("company", F.col("account").alias("c_acc"), F.col("description").alias("credit_text")),
