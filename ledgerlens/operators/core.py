@@ -13,14 +13,13 @@ from __future__ import annotations
 import json
 import os
 import tempfile
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerlens.functions.columns import MONEY, code
+from ledgerlens.functions.columns import MONEY
 
 DOC_KEY = ("company", "fiscal_year", "doc_id")
 LINE_KEY = DOC_KEY + ("line",)
@@ -55,19 +54,6 @@ def is_posted(status: str | Column = "status") -> Column:
     return F.coalesce(F.trim(s) == F.lit(""), F.lit(False))
 
 
-def lines_with_header(lines: DataFrame, headers: DataFrame, header_cols: Sequence[str],
-                      posted_only: bool = True) -> DataFrame:
-    """Unique lines joined to their header; lines without a header drop out.
-
-    ``header_cols`` are the header columns carried onto each line.
-    """
-    h = unique_headers(headers)
-    if posted_only:
-        h = h.filter(is_posted("status"))
-    h = h.select(*DOC_KEY, *[c for c in header_cols if c not in DOC_KEY]).dropDuplicates(list(DOC_KEY))
-    return unique_lines(lines).join(h, list(DOC_KEY), "inner")
-
-
 def headerless_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Unique lines whose document has no header at all."""
     return unique_lines(lines).join(headers.select(*DOC_KEY).distinct(), list(DOC_KEY), "left_anti")
@@ -157,10 +143,6 @@ def record_metrics(spark: SparkSession, name: str, metrics: Mapping[str, object]
     return path
 
 
-def new_run_id() -> str:
-    return uuid.uuid4().hex[:12]
-
-
 # --------------------------------------------------------------------------- numbering
 
 def sequence_number(df: DataFrame, order: Sequence[Column], name: str = "seq") -> DataFrame:
@@ -205,7 +187,3 @@ def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str], left_measu
 
     j = j.withColumn("net_difference", (net(left_measures) - net(right_measures)).cast(MONEY))
     return j.withColumn("discrepancy", F.abs(F.col("net_difference")) > F.lit(tolerance))
-
-
-def codes_in(c: str | Column, values: Sequence[str]) -> Column:
-    return code(c).isin([v.upper() for v in values])

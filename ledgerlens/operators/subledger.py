@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from ledgerlens.functions.columns import MONEY, band, code, is_blank, real_date, signed
 from ledgerlens.operators.core import DOC_KEY, LINE_KEY, checked_broadcast, is_posted, unique_headers, unique_lines
-from ledgerlens.operators.ledger import PERIOD_END, PERIOD_START
+from ledgerlens.operators.ledger import PERIOD_END
 
 GRIR_ACCOUNT = "0000191100"
 SNAPSHOT_START = dt.date(2022, 1, 31)
