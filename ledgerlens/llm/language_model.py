@@ -34,7 +34,7 @@ from ledgerlens.llm.stages import store
 
 CONTEXTS = 1024
 CONTEXT_BYTES = 3
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 16 << 20  # bytes of text for each bucket
 STRENGTH = 10.0
 UNSEEN = 0.9  # the base's share for words outside the training texts

@@ -9,7 +9,8 @@ dealt out by anchors first, without losing a repeat:
 2. Around each repeated anchor the bytes of its strings are cut out. Equal cuts are counted.
    Where an anchor has several different cuts, a task sorts their suffixes with the
    difference-cover algorithm (sampled triples, recursion on their names, merge of the rest)
-   and compares neighbours: a common prefix of ``length`` bytes is a repeat.
+   and compares neighbours: a common prefix of ``length`` bytes is a repeat. The few anchors
+   with thousands of different cuts would not fit a task; their strings are grouped by digest.
 3. The places found go back to their texts, where the covered bytes are removed.
 
 Defined results: all rows count as separate texts, also rows that are equal in every column;
@@ -23,6 +24,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ from ledgerlens.llm.stages import map_texts, store
 from ledgerlens.llm.suffix_order import repeated_windows
 
 PIECE = 50  # bytes of an anchor
-GROUP_BYTES = 4 << 20  # bytes whose suffixes one task sorts at a time
+GROUP_BYTES = 1 << 19  # bytes whose suffixes one task sorts at a time
+MOST_CUTS = 4096  # an anchor with more different cuts has its strings counted one by one instead
 _SEGMENT = 1 << 22
 
 _ANCHORS = "array<struct<hash:bigint,pos:int,lo:int,hi:int>>"
@@ -89,45 +92,68 @@ def _survey(length: int):
 
 
 def _sort_cuts(length: int):
-    """Find the repeated strings among the cuts of a few anchors at a time (cuts of one anchor are adjacent)."""
+    """Find the repeated strings among the cuts of each anchor; the rows of an anchor are adjacent."""
 
-    def run(batches):
-        held, size = [], 0
-        for batch in batches:
-            hashes = batch.column(0).to_numpy()
-            edges = np.concatenate([[0], np.flatnonzero(np.diff(hashes)) + 1, [len(hashes)]])
-            for a, b in zip(edges[:-1], edges[1:]):
-                if held and size >= GROUP_BYTES and held[-1].column(0)[-1].as_py() != hashes[a]:
-                    yield solve(held)
-                    held, size = [], 0
-                held.append(batch.slice(a, b - a))
-                size += sum(map(len, held[-1].column(2).to_pylist()))
-        if held:
-            yield solve(held)
-
-    def solve(parts):
-        rows = pa.Table.from_batches(parts).combine_chunks()
-        cuts = rows.column(2).to_pylist()
-        data = np.frombuffer(b"".join(cuts), np.uint8)
-        sizes = np.array([len(c) for c in cuts])
-        base = np.cumsum(sizes) - sizes
-        count = sizes - length + 1
-        owner = np.repeat(np.arange(len(cuts)), count)
+    def result(rows: pa.Table, picked: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+        chosen = rows.select(["hash", "rel", "cut_id"]).take(pa.array(picked)).combine_chunks()
+        return pa.RecordBatch.from_arrays(
+            [*(chosen.column(k).combine_chunks() for k in range(3)), pa.array(first.astype(np.int32)),
+             pa.array(last.astype(np.int32))], ["hash", "rel", "cut_id", "first", "last"])
+
+    def solve(rows: pa.Table, sizes: np.ndarray) -> pa.RecordBatch:
+        data = np.frombuffer(b"".join(rows.column("cut").to_pylist()), np.uint8)
+        base, count = np.cumsum(sizes) - sizes, sizes - length + 1
+        owner = np.repeat(np.arange(len(sizes)), count)
         offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        again = repeated_windows(data, base[owner] + offset, length)
-        again |= (rows.column(3).to_numpy() > 1)[owner]
+        again = repeated_windows(data, base[owner] + offset, length) | (rows.column("n").to_numpy() > 1)[owner]
         owner, offset = owner[again], offset[again]
-        first = np.flatnonzero(np.concatenate([[True], (np.diff(owner) != 0) | (np.diff(offset) != 1)])[:len(owner)])
-        last = np.append(first[1:], len(owner))[:len(first)] - 1
-        picked = rows.take(pa.array(owner[first]))
-        return pa.RecordBatch.from_arrays(
-            [picked.column(0).combine_chunks(), picked.column(1).combine_chunks(), picked.column(4).combine_chunks(),
-             pa.array(offset[first].astype(np.int32)), pa.array(offset[last].astype(np.int32))],
-            ["hash", "rel", "cut_id", "first", "last"])
+        edge = np.ones(len(owner) + 1, bool)
+        edge[1:-1] = (np.diff(owner) != 0) | (np.diff(offset) != 1)
+        return result(rows, owner[edge[:-1]], offset[edge[:-1]], offset[edge[1:]])
+
+    def anchors_of(rows: pa.Table):
+        hashes = rows.column("hash").to_numpy()
+        sizes = pc.binary_length(rows.column("cut")).to_numpy().astype(np.int64)
+        edge = np.ones(len(hashes) + 1, bool)
+        edge[1:-1] = np.diff(hashes) != 0
+        alone = np.flatnonzero(edge[:-1] & edge[1:] & (rows.column("n").to_numpy() > 1))
+        yield result(rows, alone, np.zeros(len(alone)), sizes[alone] - length)
+        mixed = np.flatnonzero(~(edge[:-1] & edge[1:]))
+        total = np.cumsum(sizes[mixed])
+        starts = np.flatnonzero(edge[:-1][mixed])
+        while len(starts):
+            before = total[starts[0] - 1] if starts[0] else 0
+            later = starts[total[starts - 1] - before >= GROUP_BYTES] if len(starts) > 1 else starts[:0]
+            later = later[later > starts[0]]
+            end = int(later[0]) if len(later) else len(mixed)
+            part = mixed[starts[0]:end]
+            yield solve(rows.take(pa.array(part)), sizes[part])
+            starts = starts[starts >= end]
+
+    def run(batches):
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([held, rows]) if held is not None else rows
+            hashes = rows.column("hash").to_numpy()
+            last = int(np.flatnonzero(hashes != hashes[-1])[-1]) + 1 if len(hashes) and (hashes != hashes[-1]).any() else 0
+            if last:
+                yield from anchors_of(rows.slice(0, last))
+            held = rows.slice(last)
+        if held is not None and held.num_rows:
+            yield from anchors_of(held)
 
     return run
 
 
+def _count_strings(cuts: DataFrame, length: int) -> DataFrame:
+    """The same result as ``_sort_cuts``, from a digest of every string."""
+    strings = F.transform(F.sequence(F.lit(0), F.length("cut") - length), lambda i: F.md5(F.col("cut").substr(i + 1, F.lit(length))))
+    rows = cuts.select("hash", "rel", "cut_id", "n", F.posexplode(strings).alias("first", "string"))
+    again = rows.groupBy("string").agg(F.sum("n").alias("times")).where("times > 1").select("string")
+    return rows.join(again, "string").select("hash", "rel", "cut_id", "first", F.col("first").alias("last"))
+
+
 def _cut_out(length: int):
     def start():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -161,39 +187,36 @@ def remove_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
     survey = store(map_texts(rows, "text", f"doc_id {kind}, n_bytes long, digest binary, anchors {_ANCHORS}",
                              _survey(length)), "anchors")
     # Equal texts have equal places, so an anchor that only they share has one place here.
-    places = survey.select("doc_id", "digest", F.xxhash64("digest").alias("text_key"), F.inline("anchors"))
-    place = F.xxhash64("text_key", "pos")
+    places = survey.select("doc_id", "digest", F.inline("anchors"))
+    place = F.xxhash64("digest", "pos")
     repeated = places.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("hash")
     hits = places.join(store(repeated, "repeated"), "hash").groupBy("digest").agg(
         F.min("doc_id").alias("one_id"), F.collect_set(F.struct("hash", "pos", "lo", "hi")).alias("anchors"))
     texts = store(rows.select("doc_id", "text", F.unhex(F.sha2("text", 256)).alias("digest")).join(
-        hits, "digest").where(F.col("doc_id").eqNullSafe(F.col("one_id"))).dropDuplicates(["digest"]).select(
-        "digest", "text", "anchors"), "texts")
+        hits, "digest").where(F.col("doc_id").eqNullSafe(F.col("one_id"))).select("digest", "text", "anchors"), "texts")
 
     cut = F.col("text").cast("binary").substr(F.col("lo") + 1, F.col("hi") - F.col("lo") + length)
     around = texts.select("digest", "text", F.inline("anchors")).select(
         "digest", "hash", "lo", (F.col("pos") - F.col("lo")).alias("rel"), cut.alias("cut"))
     cuts = store(around.groupBy("hash", "rel", "cut").agg(F.count("*").alias("n")), "cuts").withColumn(
-        "cut_id", F.md5("cut"))
-    several = cuts.groupBy("hash").agg(F.count("*").alias("cuts")).where("cuts > 1").select("hash")
-    mixed = cuts.join(several, "hash").select("hash", "rel", "cut", "n", "cut_id")
-    sorted_ = mixed.repartition("hash").sortWithinPartitions("hash").mapInArrow(
-        _sort_cuts(length), "hash long, rel int, cut_id string, first int, last int")
-    alone = cuts.where("n > 1").join(several, "hash", "left_anti").select(
-        "hash", "rel", "cut_id", F.lit(0).alias("first"), (F.length("cut") - length).cast("int").alias("last"))
-    found = store(sorted_.union(alone), "repeats")
-    runs = around.select("digest", "hash", "lo", "rel", F.md5("cut").alias("cut_id")).join(
-        found, ["hash", "rel", "cut_id"]).groupBy("digest").agg(F.collect_list(F.struct(
+        "cut_id", F.xxhash64("cut"))
+    many = cuts.groupBy("hash").agg(F.count("*").alias("cuts")).where(F.col("cuts") > MOST_CUTS).select("hash")
+    found = store(cuts.join(many, "hash", "left_anti").repartition("hash").sortWithinPartitions("hash").mapInArrow(
+        _sort_cuts(length), "hash long, rel int, cut_id long, first int, last int").union(
+        _count_strings(cuts.join(many, "hash"), length)), "repeats")
+    runs = around.select("digest", "hash", "lo", "rel", F.xxhash64("cut").alias("cut_id")).join(
+        found, ["hash", "rel", "cut_id"]).groupBy("digest").agg(F.collect_set(F.struct(
             (F.col("lo") + F.col("first")).alias("first"), (F.col("lo") + F.col("last")).alias("last"))).alias("runs"))
-    trimmed = map_texts(texts.join(runs, "digest").select("digest", "text", "runs"), "text",
-                        "digest binary, n_removed long, n_spans long, kept binary", _cut_out(length))
-
-    copies = survey.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1")
-    changed = store(trimmed.join(copies, "digest", "full_outer"), "trimmed")
-    out = survey.select("doc_id", "n_bytes", "digest").join(changed, "digest", "left")
-    whole = (F.col("copies") > 1) & (F.col("n_bytes") >= length)
-    kept = F.when(whole, F.lit(b"")).otherwise(F.col("kept"))
-    return out.select(
-        "doc_id", "n_bytes", F.when(whole, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(whole, F.lit(1)).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.coalesce(F.sha2(kept, 256), F.lower(F.hex("digest"))).alias("kept_sha256"), kept.alias("kept"))
+    trimmed = store(map_texts(texts.join(runs, "digest").select("digest", "text", "runs"), "text",
+                              "digest binary, n_removed long, n_spans long, kept binary", _cut_out(length)).withColumn(
+        "kept_sha256", F.sha2("kept", 256)), "trimmed")
+
+    copies = survey.groupBy("digest").agg(F.count("*").alias("copies"), F.first("n_bytes").alias("n")).where(
+        (F.col("copies") > 1) & (F.col("n") >= length)).select(
+        "digest", F.col("n").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.lit(b"").alias("kept"),
+        F.sha2(F.lit(b""), 256).alias("kept_sha256"))
+    changed = trimmed.join(copies, "digest", "left_anti").union(copies)
+    return survey.select("doc_id", "n_bytes", "digest").join(changed, "digest", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
+        F.coalesce("kept_sha256", F.lower(F.hex("digest"))).alias("kept_sha256"), "kept")

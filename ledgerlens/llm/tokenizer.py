@@ -17,7 +17,7 @@ import numpy as np
 from ledgerlens.llm.spans import Texts, span_hashes
 
 # A full cache is emptied; its size only affects speed.
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 400_000
 
 _loaded: dict[str, "ChunkEncoder"] = {}
 
