@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -47,7 +49,7 @@ def leaver_mover_access(headers: DataFrame, dormant_days: int = 90) -> DataFrame
 #   requirements(tcode, object, field, value)            what a transaction checks
 # They are not run on the engagement tables, which hold none of these extracts.
 
-def role_closure(edges: DataFrame, checkpoint_every: int = 1, max_depth: int = 64) -> DataFrame:
+def role_closure(edges: DataFrame) -> DataFrame:
     """Transitive closure of composite roles: (ancestor, member, depth) for every member
     reachable from a role, the role itself included at depth 0.
 
@@ -61,14 +63,13 @@ def role_closure(edges: DataFrame, checkpoint_every: int = 1, max_depth: int = 6
     closure = nodes.select(F.col("n").alias("ancestor"), F.col("n").alias("member"), F.lit(0).alias("depth"))
     frontier = e.withColumn("depth", F.lit(1))
     closure = closure.unionByName(frontier).dropDuplicates(["ancestor", "member"])
-    for depth in range(2, max_depth + 1):
+    for depth in count(2):
         step = (frontier.select("ancestor", F.col("member").alias("via"))
                 .join(e.withColumnRenamed("ancestor", "via"), "via")
                 .select("ancestor", "member").distinct()
                 .join(closure.select("ancestor", "member"), ["ancestor", "member"], "left_anti")
                 .withColumn("depth", F.lit(depth)))
-        if depth % checkpoint_every == 0:
-            step = materialize(step)
+        step = materialize(step)
         if step.isEmpty():
             break
         closure = closure.unionByName(step)

@@ -33,7 +33,7 @@ def asset_register(lines: DataFrame, headers: DataFrame, companies: DataFrame, c
     cur = checked_broadcast(companies.select("company", F.col("currency").alias("local_currency"))
                             .dropDuplicates(["company"]))
     h = posted_docs(headers, ["doc_type", "posting_date", "period"])
-    a = (unique_lines(lines).filter(code("account_type") == "A").join(h, list(DOC_KEY), "inner")
+    a = (unique_lines(lines.filter(code("account_type") == "A")).join(h, list(DOC_KEY), "inner")
          .join(cur, "company", "left").withColumn("signed_local", signed("local_amount")))
     conv = convert(a, rates, currencies, "signed_local", "local_currency", "posting_date", to_currency,
                    out="signed_eur")

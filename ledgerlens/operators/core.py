@@ -75,8 +75,9 @@ def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for written tables: the cluster's ``spark.checkpoint.dir``.
 
-    When the session names none (local runs and tests), a fresh folder is made and
-    registered as the checkpoint folder.
+    Only a session on one machine may name none: it gets a fresh folder, registered as the
+    checkpoint folder. On a cluster that folder would be local to the driver, so a missing
+    setting is an error.
     """
     conf = spark.sparkContext.getConf()
     base = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -85,6 +86,8 @@ def work_dir(spark: SparkSession) -> str:
         if base:
             base = os.path.dirname(base.rstrip("/"))
     if not base:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="ledgerlens-")
         spark.conf.set("spark.checkpoint.dir", base)
     if not spark.sparkContext.getCheckpointDir():
@@ -110,6 +113,12 @@ def output_path(spark: SparkSession, name: str, run: str | None = None) -> str:
     return "/".join(parts)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``, in whatever file system it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 observe: tuple[Observation, Sequence[Column]] | None = None) -> DataFrame:
     """Overwrite the table at ``path`` and return it read back (cuts the lineage).
@@ -129,17 +138,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def record_metrics(spark: SparkSession, name: str, metrics: Mapping[str, object],
                    run: str | None = None) -> str:
-    """Write a small JSON record of run metrics next to the written tables."""
-    path = output_path(spark, f"_metrics/{name}.json", run)
+    """Write a small JSON record of run metrics to a folder next to the written tables."""
+    path = output_path(spark, f"_metrics/{name}", run)
     payload = json.dumps({k: (v if isinstance(v, (int, float, str, bool)) or v is None else str(v))
                           for k, v in metrics.items()}, sort_keys=True)
-    if path.startswith("file:") or "://" not in path:
-        local = path[len("file:"):] if path.startswith("file:") else path
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        with open(local, "w", encoding="utf-8") as fh:
-            fh.write(payload)
-    else:
-        spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("overwrite").text(path)
     return path
 
 
@@ -148,10 +151,11 @@ def record_metrics(spark: SparkSession, name: str, metrics: Mapping[str, object]
 def sequence_number(df: DataFrame, order: Sequence[Column], name: str = "seq") -> DataFrame:
     """Number rows 1..n in a global order without pulling them into one task.
 
-    The frame is range-partitioned by the order; each partition numbers its rows, and
-    a per-partition offset (one row per partition) is added.
+    The frame is range-partitioned by the order and written once with its partition
+    number, so row numbers and partition sizes come from the same copy; each partition
+    numbers its rows, and a per-partition offset (one row per partition) is added.
     """
-    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    ordered = materialize(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()))
     local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(

@@ -45,7 +45,7 @@ def supplier_invoices(lines: DataFrame, headers: DataFrame, partners: DataFrame,
     """
     hdr = posted_docs(headers, ["doc_type", "doc_date", "reference"]).filter(
         code("doc_type").isin([t.upper() for t in doc_types]))
-    k = unique_lines(lines).filter(code("account_type") == "K")
+    k = unique_lines(lines.filter(code("account_type") == "K"))
     docs = (k.groupBy(*DOC_KEY)
             .agg(F.count_distinct("partner_id").alias("_partners"), F.max("partner_id").alias("partner_id"),
                  F.sum("local_amount").cast(MONEY).alias("amount"))

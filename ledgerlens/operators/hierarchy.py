@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.core import materialize
 
 
-def flatten_hierarchy(edges: DataFrame, root: str | None = None, max_levels: int = 64) -> tuple[DataFrame, DataFrame]:
+def flatten_hierarchy(edges: DataFrame, root: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Root-to-leaf paths of a tree and a path-to-member bridge.
 
     ``edges(parent, child)``. Paths start at ``root`` (or at every node that is nobody's
@@ -25,7 +25,7 @@ def flatten_hierarchy(edges: DataFrame, root: str | None = None, max_levels: int
                   .join(e.select(F.col("child").alias("node")), "node", "left_anti"))
     paths = starts.select(F.array("node").alias("path"))
     done = None
-    for _ in range(max_levels):
+    while True:
         tail = F.element_at("path", -1)
         grown = (paths.withColumn("parent", tail).join(e, "parent", "left")
                  .withColumn("_cycle", F.coalesce(F.array_contains("path", F.col("child")), F.lit(False))))
@@ -35,8 +35,6 @@ def flatten_hierarchy(edges: DataFrame, root: str | None = None, max_levels: int
                             .select(F.concat("path", F.array("child")).alias("path")))
         if paths.isEmpty():
             break
-    else:
-        done = done.unionByName(paths)
     out = done.select(F.concat_ws(">", "path").alias("path_id"), (F.size("path") - 1).alias("depth"), "path",
                       F.element_at("path", -1).alias("leaf"))
     bridge = out.select("path_id", F.posexplode("path").alias("level", "member"))

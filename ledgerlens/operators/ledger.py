@@ -114,7 +114,10 @@ def fiscal_calendar(headers: DataFrame, companies: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- journal lines
 
 def posted_lines(lines: DataFrame, headers: DataFrame, header_cols: Sequence[str]) -> DataFrame:
-    """Unique lines of posted documents with the chosen header columns; headerless lines drop."""
+    """Unique lines of posted documents with the chosen header columns; headerless lines drop.
+
+    Filter ``lines`` first where only some are wanted: repeats are exact copies.
+    """
     h = (unique_headers(headers).filter(is_posted("status"))
          .select(*DOC_KEY, *[c for c in header_cols if c not in DOC_KEY]))
     return unique_lines(lines).join(h, list(DOC_KEY), "inner")
@@ -500,8 +503,8 @@ def partner_balances(lines: DataFrame, headers: DataFrame) -> DataFrame:
     running sum, so a partner holding a large share of the lines adds at most one row per
     period to its window partition.
     """
-    j = (posted_lines(lines, headers, ["period"])
-         .filter(code("account_type").isin("K", "D") & F.col("partner_id").isNotNull()))
+    wanted = code("account_type").isin("K", "D") & F.col("partner_id").isNotNull()
+    j = posted_lines(lines.filter(wanted), headers, ["period"])
     agg = (j.groupBy("company", "partner_id", code("account_type").alias("account_type"), "fiscal_year", "period")
            .agg(F.coalesce(F.sum(F.when(code("side") == "S", F.col("local_amount"))), F.lit(0)).alias("debit"),
                 F.coalesce(F.sum(F.when(code("side") == "H", F.col("local_amount"))), F.lit(0)).alias("credit")))
@@ -522,7 +525,7 @@ def compare_fx_methods(lines: DataFrame, headers: DataFrame, companies: DataFram
     h = unique_headers(headers).select(*DOC_KEY, "posting_date")
     cur = checked_broadcast(companies.select("company", F.col("currency").alias("local_currency"))
                             .dropDuplicates(["company"]))
-    debit = (unique_lines(lines).filter(code("side") == "S").select(*LINE_KEY, "local_amount")
+    debit = (unique_lines(lines.filter(code("side") == "S")).select(*LINE_KEY, "local_amount")
              .join(h, list(DOC_KEY), "inner").join(cur, "company", "left"))
     dated = convert(debit, rates, currencies, "local_amount", "local_currency", "posting_date",
                     to_currency, rate_type, out="amount_dated")

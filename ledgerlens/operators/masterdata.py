@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlens.functions.columns import MONEY, alnum_key, code, digits_only, is_blank, strip_leading_zeros
-from ledgerlens.operators.core import DOC_KEY, unique_headers, unique_lines
+from ledgerlens.operators.core import DOC_KEY, is_posted, unique_headers, unique_lines
 from ledgerlens.operators.ledger import manual_journals
 from ledgerlens.operators.subledger import posted_docs
 
@@ -178,7 +178,7 @@ def master_records(partners: DataFrame, po_lines: DataFrame, lines: DataFrame, h
     pos = (po_lines.filter(F.col("po_date") >= F.lit(start))
            .select(F.col("supplier_id").alias("partner_id")).distinct().withColumn("has_po", F.lit(True)))
     hdr = posted_docs(headers, ["doc_type", "posting_date"]).filter(F.col("posting_date") >= F.lit(start))
-    posted = unique_lines(lines).filter(F.col("partner_id").isNotNull()).join(hdr, list(DOC_KEY), "inner")
+    posted = unique_lines(lines.filter(F.col("partner_id").isNotNull())).join(hdr, list(DOC_KEY), "inner")
     inv = (posted.filter((code("account_type") == "K") & code("doc_type").isin("KR", "RE"))
            .select("partner_id").distinct().withColumn("has_invoice", F.lit(True)))
     post = posted.select("partner_id").distinct().withColumn("has_posting", F.lit(True))
@@ -230,3 +230,26 @@ def credit_limits(credit: DataFrame, areas: DataFrame) -> DataFrame:
             .select("customer", "credit_area", "individual_limit", "default_limit", "own_limit", "credit_account",
                     "account_limit",
                     F.greatest(F.col("own_limit"), F.col("account_limit")).alias("effective_limit")))
+
+
+def customer_master(partners: DataFrame, sales_items: DataFrame, lines: DataFrame, headers: DataFrame,
+                    since: dt.date = dt.date(2022, 1, 1)) -> DataFrame:
+    """Customers with what they did since ``since``: ordered, received, were billed or had a posted item.
+
+    Activity is added up per customer before it meets the master, so a customer with very
+    many documents costs one row in the join.
+    """
+    sold = (sales_items.filter((F.col("created_on") >= F.lit(since)) & F.col("kind").isin("order", "delivery", "bill"))
+            .select(F.col("customer_id").alias("partner_id"), "kind", F.col("created_on").alias("day")))
+    posted = headers.filter(is_posted() & (F.col("posting_date") >= F.lit(since))).select(
+        *DOC_KEY, F.col("posting_date").alias("day")).distinct()
+    items = (lines.filter((F.col("account_type") == "D") & F.col("partner_id").isNotNull())
+             .select(*DOC_KEY, "partner_id").distinct().join(posted, list(DOC_KEY))
+             .select("partner_id", F.lit("item").alias("kind"), "day"))
+    kinds = ("order", "delivery", "bill", "item")
+    active = (sold.unionByName(items).groupBy("partner_id")
+              .agg(*[F.max(F.col("kind") == k).alias(f"has_{k}") for k in kinds], F.max("day").alias("last_activity")))
+    flags = [F.coalesce(f"has_{k}", F.lit(False)).alias(f"has_{k}") for k in kinds]
+    return (partners.filter(F.col("partner_kind") == "C").join(active, "partner_id", "left")
+            .select("partner_id", "name", "account_group", "country", *flags,
+                    F.col("last_activity").isNotNull().alias("active"), "last_activity"))

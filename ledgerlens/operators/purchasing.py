@@ -259,3 +259,25 @@ def stock_continuity(history: DataFrame) -> DataFrame:
                       "signed_value", "stock_before_quantity", "stock_after_quantity", "stock_before_value",
                       "stock_after_value",
                       ((F.col("stock_after_quantity") < 0) | (F.col("stock_after_value") < 0)).alias("negative_stock"))
+
+
+def unlimited_overdelivery(po_lines: DataFrame, history: DataFrame, rates: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Receipts on order lines that allow unlimited over-delivery, and how much of them exceeds the order.
+
+    Receipts are converted and added up per order line before the join; each row of either
+    table counts once, whatever its repeats.
+    """
+    receipts = history.filter(F.col("event_type") == "1").dropDuplicates(["doc_id", "doc_line"])
+    receipts = convert(receipts, rates, currencies, "amount", "currency", "posting_date", out="_eur")
+    sign = F.when(F.col("side") == "H", -1).otherwise(1)
+    received = (receipts.groupBy(*PO_KEY).agg(
+        F.sum(F.col("quantity") * sign).cast(QUANTITY).alias("received_quantity"),
+        F.sum(F.col("_eur") * sign).cast(MONEY).alias("received_value"),
+        F.max(F.when(F.col("side") == "S", F.col("posting_date"))).alias("last_receipt")))
+    excess = F.greatest(F.col("received_quantity") - F.col("quantity"), F.lit(0)).cast(QUANTITY)
+    exact = F.col("received_value") * F.col("excess_quantity") / F.when(F.col("received_quantity") != 0, F.col("received_quantity"))
+    value = F.when(F.col("excess_quantity") > 0, F.round(exact, 4)).otherwise(F.lit(0)).cast(MONEY)
+    return (po_lines.filter("overdelivery_unlimited").dropDuplicates(list(PO_KEY)).join(received, list(PO_KEY))
+            .withColumn("excess_quantity", excess)
+            .select(*PO_KEY, "company", "supplier_id", "material", F.col("quantity").cast(QUANTITY).alias("ordered_quantity"),
+                    "received_quantity", "excess_quantity", "received_value", value.alias("excess_value"), "last_receipt"))

@@ -148,15 +148,16 @@ def reconcile_subledger(lines: DataFrame, headers: DataFrame, accounts: DataFram
                     "gl_amount", "subledger_amount", "net_difference", "in_gl", "in_subledger", "discrepancy")
 
 
-def reconcile_report(totals: DataFrame, lines: DataFrame, ledger: str = "00", tolerance: float = 10.0) -> DataFrame:
-    """Our yearly account movement from the lines against the ERP's exported period totals."""
+def reconcile_report(totals: DataFrame, lines: DataFrame, headers: DataFrame, ledger: str = "00",
+                     tolerance: float = 10.0) -> DataFrame:
+    """Our yearly account movement from the posted lines against the ERP's exported period totals."""
     t = totals.filter(code("ledger") == ledger)
     moves = F.col(PERIOD_COLS[0])
     for c in PERIOD_COLS[1:]:
         moves = moves + F.col(c)
     report = (t.groupBy("company", "fiscal_year", "account")
               .agg(F.sum(moves).cast(MONEY).alias("report_movement")))
-    ours = (unique_lines(lines).groupBy("company", "fiscal_year", "account")
+    ours = (posted_lines(lines, headers, []).groupBy("company", "fiscal_year", "account")
             .agg(F.sum(signed("local_amount")).cast(MONEY).alias("ledger_movement")))
     r = reconcile(ours, report, ["company", "fiscal_year", "account"], ["ledger_movement"], ["report_movement"],
                   tolerance, "in_ledger", "in_report")
@@ -191,7 +192,7 @@ def repair_fields(df: DataFrame, codes: Sequence[str] = CODE_COLUMNS, dates: Seq
         if c in dates:
             out.append(real_date(c).alias(c))
         elif c in codes:
-            t = F.upper(F.trim(F.col(c)))
+            t = F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
             out.append(F.when(t != "", t).alias(c))
         else:
             out.append(F.col(c))
@@ -327,8 +328,8 @@ def control_exposure(lines: DataFrame, headers: DataFrame, accounts: DataFrame,
     """
     failed = (accounts.filter((F.col("account") == account) & F.coalesce(F.col("manual_ok"), F.lit(False)))
               .select("company").distinct())
-    j = (posted_lines(lines, headers, ["origin", "batch", "user_id", "tcode"])
-         .filter((F.col("account") == account) & manual_flag())
+    j = (posted_lines(lines.filter(F.col("account") == account), headers, ["origin", "batch", "user_id", "tcode"])
+         .filter(manual_flag())
          .join(checked_broadcast(failed), "company", "left_semi"))
     return (j.groupBy("company", "fiscal_year")
             .agg(F.count_distinct("doc_id").alias("documents"), F.count(F.lit(1)).alias("lines"),

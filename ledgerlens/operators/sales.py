@@ -144,26 +144,11 @@ def partner_figures(lines: DataFrame, headers: DataFrame, chart: DataFrame, syst
 CONSOLIDATION_KEY = ("system", "company", "partner_id", "fiscal_year", "figure", "category")
 
 
-def consolidate_regions(figures: DataFrame, watchlist: DataFrame, loaded: DataFrame | None) -> DataFrame:
-    """New watch-list rows of partner figures, skipping keys already in the loaded table."""
-    new = figures.join(watchlist.select("partner_id").distinct(), "partner_id", "left_semi")
+def consolidate_regions(figures: DataFrame, watchlist: DataFrame | None, loaded: DataFrame | None) -> DataFrame:
+    """New rows of partner figures, of all partners or those on a watch list, without keys already loaded."""
+    new = figures
+    if watchlist is not None:
+        new = new.join(watchlist.select("partner_id").distinct(), "partner_id", "left_semi")
     if loaded is not None:
         new = new.join(loaded.select(*CONSOLIDATION_KEY), list(CONSOLIDATION_KEY), "left_anti")
     return new.select(*CONSOLIDATION_KEY, "amount")
-
-
-def key_accounts(figures: DataFrame, per_company: int = 10, buckets: int = 64) -> DataFrame:
-    """Watch list: the top customers and suppliers by total figure per company.
-
-    A two-phase top-n: partners are ranked within hash buckets of a company first, and
-    only each bucket's top ``per_company`` meet in the final ranking, so no task sorts all
-    partners of a large company.
-    """
-    totals = (figures.filter(F.col("figure").isin("supplier_spend", "key_account_sales"))
-              .groupBy("company", "figure", "partner_id").agg(F.sum(F.abs("amount")).alias("_t"))
-              .withColumn("_b", F.pmod(F.xxhash64("partner_id"), F.lit(buckets))))
-    order = [F.col("_t").desc(), F.col("partner_id")]
-    local = (totals.withColumn("_r", F.row_number().over(Window.partitionBy("company", "figure", "_b").orderBy(*order)))
-             .filter(F.col("_r") <= per_company))
-    final = local.withColumn("_r", F.row_number().over(Window.partitionBy("company", "figure").orderBy(*order)))
-    return final.filter(F.col("_r") <= per_company).select("partner_id")

@@ -45,16 +45,19 @@ def item_lines(lines: DataFrame, headers: DataFrame, header_cols: Sequence[str]
     ``has_po`` (a line of the document carries a PO) and ``several_partners`` (its K and D
     lines hold more than one partner), computed over all lines of the document.
     """
-    u = unique_lines(lines)
+    wanted = F.lit(True)
+    if types is not None:
+        wanted = wanted & code("account_type").isin(list(types))
+    if accounts is not None:
+        wanted = wanted & F.col("account").isin(list(accounts))
+    # Repeats are exact copies, so lines can be chosen before they are shuffled; the flags need whole documents.
+    u = unique_lines(lines if with_doc_flags else lines.filter(wanted))
     if with_doc_flags:
         w = Window.partitionBy(*DOC_KEY)
         kd_partner = F.when(code("account_type").isin("K", "D"), F.col("partner_id"))
         u = (u.withColumn("has_po", F.max(F.col("po_id").isNotNull()).over(w))
              .withColumn("several_partners", F.size(F.collect_set(kd_partner).over(w)) > 1))
-    if types is not None:
-        u = u.filter(code("account_type").isin(list(types)))
-    if accounts is not None:
-        u = u.filter(F.col("account").isin(list(accounts)))
+        u = u.filter(wanted)
     j = u.join(posted_docs(headers, header_cols), list(DOC_KEY), "inner")
     return (j.withColumn("open", is_open())
             .withColumn("signed_local", signed("local_amount")))
@@ -458,8 +461,9 @@ def receivables_lifecycle(lines: DataFrame, headers: DataFrame, months: int = 6,
 
     For each cohort (month end E, company) the open customer invoice items are tracked
     month by month: their value settled by cash (a payment document, type DZ or ZP),
-    by deduction (a partial clearing item left open in the clearing document), by a
-    credit note (type DG), by anything else, or still outstanding at the month end.
+    by deduction, by a credit note (type DG), by anything else, or still outstanding at
+    the month end. The deduction is what the payment document leaves open as a new debit;
+    invoices paid together share it in proportion to their amounts, and the rest is cash.
     """
     items = item_lines(lines, headers, ["doc_type", "doc_date", "posting_date"], types=["D"])
     inv = items.filter((code("side") == "S") & code("doc_type").isin("DR"))
@@ -468,11 +472,16 @@ def receivables_lifecycle(lines: DataFrame, headers: DataFrame, months: int = 6,
                              code("doc_type").alias("clearing_type"))
                      .dropDuplicates(["company", "clearing_doc"]))
     residual = (items.filter(F.col("open") & (code("side") == "S"))
-                .select("company", F.col("doc_id").alias("clearing_doc")).distinct()
-                .withColumn("left_open", F.lit(True)))
+                .groupBy("company", F.col("doc_id").alias("clearing_doc"))
+                .agg(F.sum("local_amount").alias("left_open")))
+    together = (inv.filter(~F.col("open")).groupBy("company", "clearing_doc")
+                .agg(F.sum("local_amount").alias("paid_together")))
+    short = (residual.join(together, ["company", "clearing_doc"])
+             .select("company", "clearing_doc", F.when(F.col("paid_together") > 0, F.least(
+                 F.lit(1.0), F.col("left_open").cast("double") / F.col("paid_together").cast("double"))).alias("short")))
     cohorts = (inv.withColumn("cohort", F.explode(open_month_ends(start, end)))
                .join(clearing_kind, ["company", "clearing_doc"], "left")
-               .join(residual, ["company", "clearing_doc"], "left"))
+               .join(short, ["company", "clearing_doc"], "left"))
     cleared = real_date("clearing_date")
     steps = []
     for k in range(1, months + 1):
@@ -482,13 +491,15 @@ def receivables_lifecycle(lines: DataFrame, headers: DataFrame, months: int = 6,
     settled_in = (~F.col("open")) & (cleared > F.last_day(F.add_months(F.col("month_end"), -1))) \
         & (cleared <= F.col("month_end"))
     outstanding = F.col("open") | (cleared > F.col("month_end"))
-    kind = (F.when(F.col("clearing_type").isin("DZ", "ZP") & F.coalesce(F.col("left_open"), F.lit(False)), "deduction")
-            .when(F.col("clearing_type").isin("DZ", "ZP"), "cash")
+    kind = (F.when(F.col("clearing_type").isin("DZ", "ZP"), "cash")
             .when(F.col("clearing_type") == "DG", "credit_note")
             .otherwise("other"))
     amt = F.col("local_amount")
+    deducted = F.when(kind == "cash", F.round(amt * F.coalesce("short", F.lit(0.0)), 4).cast(MONEY)).otherwise(F.lit(0))
+    parts = {"cash": F.when(kind == "cash", amt - deducted), "deduction": deducted,
+             "credit_note": F.when(kind == "credit_note", amt), "other": F.when(kind == "other", amt)}
     return (exploded.groupBy("company", F.col("cohort").alias("cohort_month_end"), "month", "month_end")
-            .agg(*[F.coalesce(F.sum(F.when(settled_in & (kind == name), amt)), F.lit(0)).cast(MONEY).alias(name)
-                   for name in ("cash", "deduction", "credit_note", "other")],
+            .agg(*[F.coalesce(F.sum(F.when(settled_in, part)), F.lit(0)).cast(MONEY).alias(name)
+                   for name, part in parts.items()],
                  F.coalesce(F.sum(F.when(outstanding, amt)), F.lit(0)).cast(MONEY).alias("outstanding"),
                  F.count(F.lit(1)).alias("cohort_items")))

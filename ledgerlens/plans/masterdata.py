@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import masterdata
+from ledgerlens.operators import core, masterdata
 from ledgerlens.sources.tables import Extract
 
 
@@ -41,3 +41,10 @@ def bank_account_history(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_block_periods(spark: SparkSession, root: str) -> DataFrame:
     return masterdata.payment_block_periods(Extract(spark, root).change_log)
+
+
+def customer_master(spark: SparkSession, root: str) -> DataFrame:
+    """The customer master with activity, written under the session's checkpoint folder."""
+    x = Extract(spark, root)
+    out = masterdata.customer_master(x.partners, x.sales_items, x.doc_lines, x.doc_headers)
+    return core.write_table(out, core.output_path(spark, "customer_master"))

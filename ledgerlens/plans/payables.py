@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import core, duplicates, ledger, subledger
+from ledgerlens.operators import core, duplicates, ledger, payments, subledger
 from ledgerlens.sources.tables import Extract
 
 
@@ -87,3 +87,8 @@ def similar_supplier_payments(spark: SparkSession, root: str) -> DataFrame:
 def invoice_number_patterns(spark: SparkSession, root: str) -> DataFrame:
     x = Extract(spark, root)
     return duplicates.invoice_number_patterns(x.doc_lines, x.doc_headers, x.partners)
+
+
+def foreign_bank_payments(spark: SparkSession, root: str) -> DataFrame:
+    x = Extract(spark, root)
+    return payments.foreign_bank_payments(x.payment_runs, x.partners, x.fx_rates, x.currencies)

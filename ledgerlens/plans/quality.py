@@ -45,7 +45,7 @@ def reconcile_subledger(spark: SparkSession, root: str, tolerance: float = 10.0)
 
 def reconcile_report(spark: SparkSession, root: str, tolerance: float = 10.0) -> DataFrame:
     x = Extract(spark, root)
-    return quality.reconcile_report(x.ledger_totals, x.doc_lines, tolerance=tolerance)
+    return quality.reconcile_report(x.ledger_totals, x.doc_lines, x.doc_headers, tolerance=tolerance)
 
 
 def dedupe_by_key(spark: SparkSession, root: str, write: bool = True) -> DataFrame:

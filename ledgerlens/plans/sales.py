@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 from pathlib import PurePosixPath
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import access, assets, core, ledger, sales
@@ -28,23 +27,20 @@ def sales_reductions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def consolidate_regions(spark: SparkSession, root: str, target: str | None = None,
-                        per_company: int = 10) -> DataFrame:
-    """Append this system's watch-list partner figures to the consolidated table.
+                        watchlist: DataFrame | None = None) -> DataFrame:
+    """Append this system's partner figures to the consolidated table.
 
-    The system is named after the engagement folder; the watch list is each company's top
-    suppliers and customers. Keys already in the table are skipped, so a rerun adds
-    nothing. Returns the consolidated table.
+    The system is named after the engagement folder. ``watchlist`` (column ``partner_id``)
+    limits the figures to some partners; without one all are consolidated. Keys already in
+    the table are skipped, so a rerun adds nothing. Returns the consolidated table.
     """
     x = Extract(spark, root)
     system = PurePosixPath(root.rstrip("/")).name
     figures = sales.partner_figures(x.doc_lines, x.doc_headers, ledger.chart_of_accounts(x.accounts, x.companies),
                                     system)
     target = target or core.output_path(spark, "consolidate_regions/figures")
-    try:
-        loaded = spark.read.parquet(target)
-    except AnalysisException:
-        loaded = None
-    new = sales.consolidate_regions(figures, sales.key_accounts(figures, per_company), loaded)
+    loaded = spark.read.parquet(target) if core.path_exists(spark, target) else None
+    new = sales.consolidate_regions(figures, watchlist, loaded)
     staged = core.write_table(new, core.output_path(spark, f"consolidate_regions/staging/{uuid.uuid4().hex[:8]}"))
     staged.write.mode("append").parquet(target)
     return spark.read.parquet(target)

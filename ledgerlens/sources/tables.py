@@ -25,6 +25,7 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "po_history": ("doc_id", "doc_line"),
     "change_log": ("object_class", "object_id", "change_id", "table_name", "row_key", "field", "action"),
     "payment_runs": ("company", "doc_id", "proposal"),
+    "sales_items": ("doc_id", "line"),
 }
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import functions as F
 
@@ -36,8 +35,6 @@ def test_document_class_held_out_accuracy(spark, sf01):
     out = ml_jobs.predict_document_class(spark, sf01)
     assert set(r.predicted_class for r in out.collect()) <= {"invoice", "invoice_cancellation", "payment",
                                                              "payment_cancellation", "other"}
-    path = core.output_path(spark, "_metrics/predict_document_class.json")
-    with open(path[len("file:"):] if path.startswith("file:") else path, encoding="utf-8") as fh:
-        metrics = json.load(fh)
+    path = core.output_path(spark, "_metrics/predict_document_class")
+    metrics = json.loads(spark.read.text(path).first()["value"])
     assert metrics["held_out"] > 0 and metrics["accuracy"] >= 0.9
-    assert os.path.exists(path)
