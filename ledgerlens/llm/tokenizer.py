@@ -17,7 +17,7 @@ import numpy as np
 from ledgerlens.llm.spans import Texts, span_hashes
 
 # A full cache is emptied; its size only affects speed.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 200_000
 
 _loaded: dict[str, "ChunkEncoder"] = {}
 
@@ -32,7 +32,6 @@ class ChunkEncoder:
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as fh:
             spec = json.load(fh)
@@ -41,7 +40,7 @@ class ChunkEncoder:
         if pre.get("type") != "ByteLevel" or pre.get("add_prefix_space") or spec.get("normalizer") or not isinstance(
                 vocab, dict):
             raise ValueError(f"{path}: not a byte-level BPE tokenizer without normalizer and prefix space")
-        self.library = Tokenizer.from_file(path)
+        self.path, self._library = path, None
         self.special = [t["content"] for t in spec["added_tokens"]]
         byte_of = {c: b for b, c in _printable_bytes().items()}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in vocab.items() if token not in self.special}
@@ -53,6 +52,15 @@ class ChunkEncoder:
             "chunks", mergeable_ranks=ranks, special_tokens={},
             pat_str=r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+    @property
+    def library(self):
+        """The library's own tokenizer; it takes much memory and only texts with special strings need it."""
+        if self._library is None:
+            from tokenizers import Tokenizer
+
+            self._library = Tokenizer.from_file(self.path)
+        return self._library
+
     def ids(self, chunk: str) -> list[int]:
         return self._bpe.encode_ordinary(chunk)
 

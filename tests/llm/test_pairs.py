@@ -74,7 +74,7 @@ def test_near_duplicates_with_null_ids_and_empty_table(spark):
     text = words(random.Random(1), 30)
     found = near_dedup.near_duplicates(documents(spark, [(None, text), (4, text), (4, text), (2, text)])).collect()
     assert sorted((r.doc_id or -1, r.component_id or -1, r.kept) for r in found) == [
-        (-1, -1, True), (2, 2, True), (4, 2, False), (4, 2, False)] or found[0].component_id == 2
+        (-1, -1, True), (2, 2, True), (4, 2, False), (4, 2, False)]
     assert near_dedup.near_duplicates(documents(spark, [])).count() == 0
 
 
