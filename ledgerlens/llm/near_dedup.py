@@ -186,6 +186,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, mis
     final = classes.select("digest", "id").join(groups, F.col("id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "id").alias("component"))
     out = sketches.join(store(final, "groups"), "digest", "left")
-    component = F.coalesce("component", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
                       F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
