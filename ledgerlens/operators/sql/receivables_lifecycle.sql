@@ -14,7 +14,8 @@ e AS (SELECT CAST(last_day(m) AS DATE) AS e FROM range(DATE '2022-01-01', DATE '
 c AS (SELECT e.e AS cohort, inv.* FROM inv JOIN e ON inv.posting_date <= e.e AND (inv.o OR inv.clearing_date > e.e)),
 x AS (
   SELECT c.*, k.k AS month, CAST(last_day(c.cohort + to_months(CAST(k.k AS INTEGER))) AS DATE) AS month_end, ck.ct,
-         coalesce(least(1, CAST(res.left_open AS DOUBLE) / nullif(CAST(tog.paid AS DOUBLE), 0)), 0) AS short
+         CASE WHEN res.left_open IS NOT NULL AND tog.paid > 0
+              THEN least(1, CAST(res.left_open AS DOUBLE) / CAST(tog.paid AS DOUBLE)) ELSE 0 END AS short
   FROM c CROSS JOIN range(1, 7) k(k)
   LEFT JOIN ck ON ck.company = c.company AND ck.clearing_doc = c.clearing_doc
   LEFT JOIN res ON res.company = c.company AND res.clearing_doc = c.clearing_doc
