@@ -239,7 +239,7 @@ def material_movements(history: DataFrame, currencies: DataFrame | None = None,
                     (F.col("kind") == "receipt").alias("is_receipt"), (F.col("kind") == "issue").alias("is_issue"))
 
 
-def stock_continuity(history: DataFrame) -> DataFrame:
+def running_stock(history: DataFrame) -> DataFrame:
     """Stock of each order line before and after every goods movement, in quantity and value.
 
     Movements are ordered by posting date and document within the order line; the stock

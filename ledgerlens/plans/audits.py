@@ -3,6 +3,7 @@
 A run writes every stage under ``<checkpoint dir>/ledgerlens/<run name>/<stage>`` with
 overwrite, so a rerun replaces the tables and never appends; the summary is computed
 from the written tables, which cuts the lineage and lets stages share one computation.
+The raw tables are read once: every stage works on a written copy without repeated rows.
 Run parameters are explicit arguments and are recorded with the tables.
 """
 
@@ -27,14 +28,15 @@ def gl_audit_run(spark: SparkSession, root: str, cutoff: dt.date = ledger.PERIOD
                  run: str = "gl_audit_run") -> DataFrame:
     """Ledger audit: dedupe, scope, journal lines, manual entries, risk flags, backdating."""
     x = Extract(spark, root)
-    _stage(spark, run, "dedupe_by_key", quality.dedupe_by_key(x.doc_lines, list(LINE_KEY)))
-    scope = _stage(spark, run, "apply_scope", quality.company_scope(x.companies, x.doc_headers, x.po_lines, cutoff))
+    lines = _stage(spark, run, "dedupe_by_key", quality.dedupe_by_key(x.doc_lines, list(LINE_KEY))).drop("key_rows")
+    headers = _stage(spark, run, "headers", core.unique_headers(x.doc_headers))
+    scope = _stage(spark, run, "apply_scope", quality.company_scope(x.companies, headers, x.po_lines, cutoff))
     jl = _stage(spark, run, "journal_lines",
-                ledger.journal_lines(x.doc_lines, x.doc_headers, x.companies, x.currencies, x.fx_rates, start, cutoff,
+                ledger.journal_lines(lines, headers, x.companies, x.currencies, x.fx_rates, start, cutoff,
                                      target, rate_type))
-    manual = _stage(spark, run, "manual_journals", ledger.manual_journals(x.doc_headers))
-    flags = _stage(spark, run, "journal_risk_flags", ledger.journal_risk_flags(x.doc_lines, x.doc_headers))
-    _stage(spark, run, "backdated_journals", ledger.backdated_journals(x.doc_headers))
+    manual = _stage(spark, run, "manual_journals", ledger.manual_journals(headers))
+    flags = _stage(spark, run, "journal_risk_flags", ledger.journal_risk_flags(lines, headers))
+    _stage(spark, run, "backdated_journals", ledger.backdated_journals(headers))
     core.record_metrics(spark, "parameters", {"cutoff": str(cutoff), "start": str(start), "rate_type": rate_type,
                                               "target_currency": target,
                                               "companies_in_scope": scope.filter("in_scope").count()}, run)
@@ -47,19 +49,21 @@ def gl_audit_run(spark: SparkSession, root: str, cutoff: dt.date = ledger.PERIOD
 def ap_audit_run(spark: SparkSession, root: str, run: str = "ap_audit_run") -> DataFrame:
     """Payables audit: items, classes, timeliness, payments and duplicates per document."""
     x = Extract(spark, root)
+    lines = _stage(spark, run, "lines", core.unique_lines(x.doc_lines))
+    headers = _stage(spark, run, "headers", core.unique_headers(x.doc_headers))
     chart = ledger.chart_of_accounts(x.accounts, x.companies)
-    items = _stage(spark, run, "subledger_items", subledger.subledger_items(x.doc_lines, x.doc_headers))
+    items = _stage(spark, run, "subledger_items", subledger.subledger_items(lines, headers))
     classes = _stage(spark, run, "classify_payables",
-                     subledger.classify_payables(x.doc_lines, x.doc_headers, chart, x.payment_runs))
-    timely = _stage(spark, run, "payment_timeliness", subledger.payment_timeliness(x.doc_lines, x.doc_headers))
+                     subledger.classify_payables(lines, headers, chart, x.payment_runs))
+    timely = _stage(spark, run, "payment_timeliness", subledger.payment_timeliness(lines, headers))
     matches = _stage(spark, run, "match_payments",
-                     subledger.match_payments(x.doc_lines, x.doc_headers, x.payment_runs))
+                     subledger.match_payments(lines, headers, x.payment_runs))
     invoices = _stage(spark, run, "supplier_invoices",
-                      duplicates.supplier_invoices(x.doc_lines, x.doc_headers, x.partners))
+                      duplicates.supplier_invoices(lines, headers, x.partners))
     dups = _stage(spark, run, "duplicate_invoices",
-                  duplicates.duplicate_invoices(x.doc_lines, x.doc_headers, x.partners, invoices))
+                  duplicates.duplicate_invoices(lines, headers, x.partners, invoices))
     _stage(spark, run, "duplicate_payments",
-           duplicates.duplicate_payments(x.doc_lines, x.doc_headers, x.partners, x.payment_runs, invoices, matches))
+           duplicates.duplicate_payments(lines, headers, x.partners, x.payment_runs, invoices, matches))
     k = (items.filter(F.col("account_type") == "K")
          .join(timely.select(*LINE_KEY, "timeliness"), list(LINE_KEY), "left")
          .groupBy(*DOC_KEY)
@@ -78,13 +82,15 @@ def p2p_audit_run(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024,
                   run: str = "p2p_audit_run") -> DataFrame:
     """Purchasing audit: order lines, history, open orders, variances, duplicates, retro orders."""
     x = Extract(spark, root)
-    lines = _stage(spark, run, "purchase_lines", purchasing.purchase_lines(x.po_lines, x.currencies, x.fx_rates))
-    _stage(spark, run, "po_history_summary", purchasing.po_history_summary(x.po_lines, x.po_history))
-    open_ = _stage(spark, run, "open_pos", purchasing.open_pos(x.po_lines, x.po_history, as_of))
-    var = _stage(spark, run, "three_way_variance", purchasing.three_way_variance(x.po_lines, x.po_history))
-    dup = _stage(spark, run, "duplicate_pos", purchasing.duplicate_pos(x.po_lines))
-    retro = _stage(spark, run, "retroactive_pos", purchasing.retroactive_pos(x.po_lines, x.po_history))
-    blanket = _stage(spark, run, "blanket_pos", purchasing.blanket_pos(x.po_lines))
+    orders = _stage(spark, run, "orders", purchasing.unique_po_lines(x.po_lines))
+    history = _stage(spark, run, "history", purchasing.unique_history(x.po_history))
+    lines = _stage(spark, run, "purchase_lines", purchasing.purchase_lines(orders, x.currencies, x.fx_rates))
+    _stage(spark, run, "po_history_summary", purchasing.po_history_summary(orders, history))
+    open_ = _stage(spark, run, "open_pos", purchasing.open_pos(orders, history, as_of))
+    var = _stage(spark, run, "three_way_variance", purchasing.three_way_variance(orders, history))
+    dup = _stage(spark, run, "duplicate_pos", purchasing.duplicate_pos(orders))
+    retro = _stage(spark, run, "retroactive_pos", purchasing.retroactive_pos(orders, history))
+    blanket = _stage(spark, run, "blanket_pos", purchasing.blanket_pos(orders))
     core.record_metrics(spark, "parameters", {"as_of": str(as_of)}, run)
     key = ["po_id", "po_line"]
     dup_count = (dup.select(F.col("po_id_a").alias("po_id"), F.col("po_line_a").alias("po_line"))
