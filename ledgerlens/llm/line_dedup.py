@@ -120,7 +120,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, doc_id: s
     """``docs`` with the repeated blocks cut from ``text``; all rows and all columns stay."""
     id_, key, gone, lines = (fresh(n, docs.columns) for n in ("id", "key", "gone", "lines"))
     found = repeated_lines(docs, min_words, doc_id, text).toDF(id_, key, gone)
-    joined = docs.join(found, (F.col(doc_id) == F.col(id_)) & (F.xxhash64(text) == F.col(key)), "left")
+    # Hashing the few numbers of lost lines spares a sort of whole texts.
+    joined = docs.join(found.hint("shuffle_hash"), (F.col(doc_id) == F.col(id_)) & (F.xxhash64(text) == F.col(key)), "left")
     joined = joined.select("*", F.when(F.col(gone).isNotNull(), F.split(text, "\n")).alias(lines))
     places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     kept = F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
