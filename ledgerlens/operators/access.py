@@ -47,7 +47,6 @@ def leaver_mover_access(headers: DataFrame, dormant_days: int = 90) -> DataFrame
 #   role_edges(parent, child)                            composite role/profile -> member
 #   role_values(role, auth_id, object, field, low, high) authorisation values of a role
 #   requirements(tcode, object, field, value)            what a transaction checks
-# They are not run on the engagement tables, which hold none of these extracts.
 
 def role_closure(edges: DataFrame) -> DataFrame:
     """Transitive closure of composite roles: (ancestor, member, depth) for every member
@@ -106,25 +105,31 @@ def value_matches(value, low, high):
             | (~has_range & (value == low)))
 
 
-def effective_access(grants: DataFrame, requirements: DataFrame) -> DataFrame:
-    """Transactions each user can run: every required object met, with all of its
-    required fields matched inside one authorisation.
+def met_objects(grants: DataFrame, requirements: DataFrame) -> DataFrame:
+    """(tcode, object, auth_id) of every authorisation that alone meets all that a
+    transaction checks on an object; two values checked for one field must both be granted.
 
-    Requirements are matched against each distinct authorisation once (not per user);
-    users are attached last. Returns (user_id, tcode, granting_role).
+    Requirements are matched against each distinct authorisation once, not per user.
     """
     auths = grants.select("auth_id", "object", "field", "low", "high").distinct()
     need = requirements.select("tcode", "object", "field", "value").distinct()
-    per_object = need.groupBy("tcode", "object").agg(F.count_distinct("field").alias("_fields"))
-    met = (need.join(auths, ["object", "field"], "inner")
-           .filter(value_matches(F.col("value"), F.col("low"), F.col("high")))
-           .groupBy("tcode", "object", "auth_id").agg(F.count_distinct("field").alias("_met"))
-           .join(per_object, ["tcode", "object"])
-           .filter(F.col("_met") == F.col("_fields"))
-           .select("tcode", "object", "auth_id"))
-    objects = per_object.groupBy("tcode").agg(F.count(F.lit(1)).alias("_objects"))
+    per_object = need.groupBy("tcode", "object").agg(F.count(F.lit(1)).alias("_checks"))
+    return (need.join(auths, ["object", "field"], "inner")
+            .filter(value_matches(F.col("value"), F.col("low"), F.col("high")))
+            .groupBy("tcode", "object", "auth_id").agg(F.count_distinct("field", "value").alias("_met"))
+            .join(per_object, ["tcode", "object"])
+            .filter(F.col("_met") == F.col("_checks"))
+            .select("tcode", "object", "auth_id"))
+
+
+def effective_access(grants: DataFrame, requirements: DataFrame) -> DataFrame:
+    """Transactions each user can run: every required object met, each by one authorisation.
+
+    Returns (user_id, tcode, granting_roles).
+    """
+    objects = requirements.groupBy("tcode").agg(F.count_distinct("object").alias("_objects"))
     holders = grants.select("user_id", "granting_role", "auth_id").distinct()
-    return (met.join(holders, "auth_id")
+    return (met_objects(grants, requirements).join(holders, "auth_id")
             .groupBy("user_id", "tcode")
             .agg(F.count_distinct("object").alias("_objects_met"),
                  F.array_sort(F.collect_set("granting_role")).alias("granting_roles"))
@@ -133,6 +138,15 @@ def effective_access(grants: DataFrame, requirements: DataFrame) -> DataFrame:
             .select("user_id", "tcode", "granting_roles"))
 
 
+def company_scopes(grants: DataFrame, requirements: DataFrame, company_field: str = "BUKRS") -> DataFrame:
+    """(user_id, tcode, low, high): company codes in the authorisations that let a user run a transaction.
+
+    A transaction that checks several objects counts as open in a company if one of them is.
+    """
+    companies = grants.where(F.col("field") == company_field).select("user_id", "auth_id", "low", "high").distinct()
+    return met_objects(grants, requirements).join(companies, "auth_id").select("user_id", "tcode", "low", "high").distinct()
+
+
 def access_conflicts(access: DataFrame, rulebook: DataFrame) -> DataFrame:
     """Users holding every transaction of a segregation rule (2-4 transactions each).
 

@@ -26,6 +26,9 @@ TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "change_log": ("object_class", "object_id", "change_id", "table_name", "row_key", "field", "action"),
     "payment_runs": ("company", "doc_id", "proposal"),
     "sales_items": ("doc_id", "line"),
+    "users": ("user_id",),
+    "roles": ("role",),
+    "transactions": ("tcode",),
 }
 
 

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("companies", "currencies", "fx_rates", "accounts", "ledger_totals", "partners", "doc_headers", "doc_lines",
-          "po_lines", "po_history", "change_log", "payment_runs", "sales_items")
+          "po_lines", "po_history", "change_log", "payment_runs", "sales_items", "users", "roles", "transactions")
 
 
 def duck(root: str, sql: str):
