@@ -32,6 +32,18 @@ def test_effective_access_needs_all_fields_in_one_authorisation(spark):
     assert got == {("U1", "FB01")}
 
 
+def test_every_checked_value_is_needed_and_companies_come_from_the_same_authorisation(spark):
+    grants = spark.createDataFrame(
+        [("ANNA", "R1", "R1", "A1", "PAY", "ACTVT", "02", None), ("ANNA", "R1", "R1", "A1", "PAY", "ACTVT", "20", "29"),
+         ("ANNA", "R1", "R1", "A1", "PAY", "BUKRS", "1000", None), ("ANNA", "R1", "R1", "A2", "PAY", "BUKRS", "2000", None),
+         ("BERT", "R2", "R2", "A3", "PAY", "ACTVT", "02", None), ("BERT", "R2", "R2", "A3", "PAY", "BUKRS", "*", None)],
+        "user_id string, granting_role string, role string, auth_id string, object string, field string, low string, high string")
+    checks = spark.createDataFrame([("F110", "PAY", "ACTVT", "02"), ("F110", "PAY", "ACTVT", "21")],
+                                   "tcode string, object string, field string, value string")
+    assert [(r.user_id, r.tcode) for r in access.effective_access(grants, checks).collect()] == [("ANNA", "F110")]
+    assert [tuple(r) for r in access.company_scopes(grants, checks).collect()] == [("ANNA", "F110", "1000", None)]
+
+
 def test_conflicts_and_company_scope(spark):
     acc = spark.createDataFrame([("U1", "FK01", ["R1"]), ("U1", "F110", ["R2"]), ("U2", "FK01", ["R1"])],
                                 "user_id string, tcode string, granting_roles array<string>")
