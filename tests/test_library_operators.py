@@ -1,5 +1,5 @@
-"""Operators for extracts the engagement tables do not hold (user access, ownership trees,
-service claims, credit master), on small rows made up for the tests."""
+"""Operators for ownership trees, service claims, credit master and user access, on small
+rows made up for the tests."""
 
 from __future__ import annotations
 
