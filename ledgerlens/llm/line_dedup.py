@@ -1,11 +1,11 @@
 """Removal of text blocks that an earlier document already has, by aligning lines.
 
 Each line is linked to the earliest document that holds it, so links grow with the lines and
-not with the pairs of documents, however frequent a line is. All lines that a document shares
-with one earlier document are aligned by patience diff: repeated lines are told apart by
-their count, and the longest series that stands in the same order in both is kept. Aligned
-lines that follow each other form a block, and blocks of ``min_words`` words or more are
-deleted from the later document; shorter ones can agree by chance.
+not with the pairs of documents, however frequent a line is. Repeated lines are told apart by
+their count. Shared lines that follow each other form a block as long as those of one earlier
+document stand in the same order there; the blocks themselves may stand in any order. Blocks
+of ``min_words`` words or more are deleted from the later document; shorter ones can agree by
+chance.
 
 Defined results: the order of documents is that of their ids; null ids are left as they are;
 null texts stay null; rows that share an id count as separate documents, ordered by a hash of
@@ -15,8 +15,6 @@ deleted lines; only the id and the text column are read, and all other columns s
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,21 +26,33 @@ from ledgerlens.llm.stages import fresh, map_texts, store
 MIN_WORDS = 10
 
 
-def longest_common_order(places: list[int]) -> list[int]:
-    """Indices of a longest increasing series, by patience sorting."""
-    tops: list[int] = []
-    piles: list[int] = []
-    before = [-1] * len(places)
-    for i, p in enumerate(places):
-        k = bisect_left(tops, p)
-        before[i] = piles[k - 1] if k else -1
-        tops[k:k + 1] = [p]
-        piles[k:k + 1] = [i]
-    out, i = [], piles[-1] if piles else -1
-    while i >= 0:
-        out.append(i)
-        i = before[i]
-    return out[::-1]
+def blocks_in_order(lines: list[tuple], min_words: int) -> list[tuple[int, int]]:
+    """First and last index of blocks that cover every block of ``min_words`` words.
+
+    ``lines`` holds rank, words, earlier document and place there, sorted by rank.
+    """
+    out, start, sums = [], 0, [0]
+    latest: dict[object, tuple[int, int]] = {}
+    for i, (rank, words, partner, place) in enumerate(lines):
+        if i and rank != lines[i - 1][0] + 1:
+            start = i
+        before, there = latest.get(partner, (-1, -1))
+        if place <= there:
+            start = max(start, before + 1)
+        latest[partner] = i, place
+        sums.append(sums[-1] + words)
+        if sums[-1] - sums[start] >= min_words:
+            out.append((start, i))
+    return out
+
+
+def joined(spans: list[tuple]) -> list[int]:
+    """Line numbers of the spans (first and last rank, first and last line); neighbours take the blank lines between them."""
+    out, end, upto = [], -2, -1
+    for first, last, line, to in sorted(spans):
+        out += range(upto + 1 if first <= end + 1 else line, to + 1)
+        end, upto = max(end, last), max(upto, to)
+    return out
 
 
 def _lines():
@@ -79,21 +89,11 @@ def _align(min_words: int):
         for batch in batches:
             out = []
             for shared in batch.column(2).to_pylist():
-                shared.sort(key=lambda r: r["line"])
-                partners: dict[tuple, list[dict]] = {}
-                for r in shared:
-                    partners.setdefault((r["first"]["doc_id"], r["first"]["text_key"]), []).append(r)
-                aligned = sorted((r["line"], r["words"], r["rank"]) for rows in partners.values()
-                                 for r in (rows[i] for i in longest_common_order([r["first"]["line"] for r in rows])))
-                gone, block = [], []
-                for r in [*aligned, None]:
-                    if block and (r is None or r[2] != block[-1][2] + 1):
-                        if sum(x[1] for x in block) >= min_words:
-                            gone += [*range(block[0][0], block[-1][0] + 1)]
-                        block = []
-                    if r:
-                        block.append(r)
-                out.append(gone)
+                shared.sort(key=lambda r: r["rank"])
+                blocks = blocks_in_order([(r["rank"], r["words"], (r["first"]["doc_id"], r["first"]["text_key"]), r["first"]["line"])
+                                          for r in shared], min_words)
+                out.append(joined([(shared[a]["rank"], shared[b]["rank"], shared[a]["line"], shared[b]["line"])
+                                   for a, b in blocks]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.list_(pa.int32()))],
                                              ["doc_id", "text_key", "gone"])
 

@@ -141,9 +141,23 @@ def test_lines_shared_with_an_earlier_document_go(spark):
     assert found == {1: rows[0][1], 2: f"{own}\nthe end", 3: f"{more}\nthe end", 4: None, 5: "", None: a, 6: b}
 
 
-def test_lines_in_another_order_are_not_aligned():
-    assert line_dedup.longest_common_order([5, 1, 2, 9, 3]) in ([1, 2, 4], [1, 2, 3])
-    assert line_dedup.longest_common_order([]) == []
+def test_moved_blocks_go(spark):
+    rng = random.Random(12)
+    p, q, r = words(rng, 60), words(rng, 60), "\n".join(words(rng, 4) for _ in range(4))
+    rows = [(1, f"{p}\n{q}\n{r}"), (2, q), (3, f"{q}\n\n{p}"), (4, f"{r}\nnew\n{q}\n{p}")]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: "", 3: "", 4: "new"}
+
+
+def test_lines_in_another_order_are_not_aligned(spark):
+    def blocks(places):
+        return line_dedup.blocks_in_order([(k, 5, "a", p) for k, p in enumerate(places)], 10)
+
+    assert blocks([5, 1, 2, 9, 3]) == [(1, 2), (1, 3)]
+    assert blocks([4, 3, 2, 1]) == blocks([]) == []
+    short = [words(random.Random(k), 5) for k in range(6)]
+    rows = [(1, "\n".join(short)), (2, "\n".join(short[::-1]))]
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, rows)).collect()} == dict(rows)
 
 
 def test_other_columns_survive_line_dedup(spark):
