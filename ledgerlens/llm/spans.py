@@ -43,6 +43,14 @@ def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"][:n], _powers["down"][:n]
 
 
+def running_sums(terms: np.ndarray) -> np.ndarray:
+    """Running hash of a series of terms, for ``span_hashes``; overwrites ``terms``."""
+    out = np.zeros(len(terms) + 1, np.uint64)
+    terms *= _power(len(terms) + 1)[0][:-1]
+    np.cumsum(terms, out=out[1:])
+    return out
+
+
 class Texts:
     """The bytes of several texts end to end; ``bounds[i]:bounds[i+1]`` is text ``i``."""
 
@@ -63,11 +71,7 @@ class Texts:
 
     def running_hash(self, fold_case: bool = False) -> np.ndarray:
         """Value ``i`` covers the first ``i`` bytes; ``fold_case`` lets A-Z equal a-z."""
-        out = np.zeros(len(self.data) + 1, np.uint64)
-        terms = (_FOLDED if fold_case else _EXACT)[self.data]
-        terms *= _power(len(self.data) + 1)[0][:-1]
-        np.cumsum(terms, out=out[1:])
-        return out
+        return running_sums((_FOLDED if fold_case else _EXACT)[self.data])
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and text number of every word (a run of bytes other than white space)."""

@@ -138,7 +138,34 @@ def test_lines_shared_with_an_earlier_document_go(spark):
     rows = [(1, f"{a}\n\n{b}\n{c}"), (2, f"{own}\n{a}\n\n{b}\nthe end"), (3, f"{c}\n{more}\nthe end"), (4, None), (5, ""),
             (None, a), (6, f"{b}\n{b}")]
     found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, rows)).collect()}
-    assert found == {1: rows[0][1], 2: f"{own}\nthe end", 3: f"{more}\nthe end", 4: None, 5: "", None: a, 6: b}
+    assert found == {1: rows[0][1], 2: f"{own}\nthe end", 3: f"{more}\nthe end", 4: None, 5: "", None: a, 6: ""}
+
+
+def test_further_copies_of_shared_blocks_go(spark):
+    rng = random.Random(13)
+    a, b, c, d, own, menu = (words(rng, n) for n in (6, 6, 6, 4, 20, 2))
+    rows = [(1, f"{a}\n{menu}\n{b}\n{own} one\n{c}\nmore\n{d}"), (2, f"{menu}\n{menu}\n{menu}"),
+            (3, f"{menu}\n{own} three\n{a}\n{menu}\n{b}"),  # the menu line also stands before the passage
+            (4, f"{c}\n{d}\n{own} four\n{c}\n{d}"),  # without the line in between, twice
+            (5, f"{a}\n{menu}\n{b}\n{own} five\n\n{a}\n{menu}\n{b}")]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: rows[1][1], 3: f"{menu}\n{own} three", 4: f"{own} four", 5: f"{own} five\n"}
+
+
+def test_every_block_of_an_earlier_document_goes(spark):
+    rng = random.Random(14)
+    pool = [words(rng, rng.choice([1, 2, 3, 5, 9, 12])) for _ in range(25)]
+    rows = [(i, "\n".join(rng.choices(pool, k=rng.randint(1, 12)))) for i in range(40)]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, rows)).collect()}
+    held: set[tuple] = set()
+    for i, text in rows:
+        lines = text.split("\n")
+        runs = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)
+                if len(" ".join(lines[a:b]).split()) >= 10]
+        gone = {k for a, b in runs if tuple(lines[a:b]) in held for k in range(a, b)}
+        kept = iter([x for k, x in enumerate(lines) if k not in gone])
+        assert all(x in kept for x in found[i].split("\n") if found[i])
+        held |= {tuple(lines[a:b]) for a, b in runs}
 
 
 def test_moved_blocks_go(spark):
