@@ -1,14 +1,15 @@
 """Benchmark passages in documents, found by SimHash windows and verified on shingles.
 
 Every benchmark item has a fingerprint of 64 bits over its five-word shingles. A document is
-compared through windows of the item's own length. Three tests follow each other, and none
-of the first two can lose a window that passes the last:
+compared through windows of the item's own length; a shorter document is one window. Three
+tests follow each other, and none of the first two can lose a window that passes the last:
 
 1. A window with the required similarity shares most of its shingles with the benchmark, so
    windows with fewer shared shingles are skipped. This leaves few windows of few documents.
 2. Fingerprints are looked up in blocks of bits: two that differ in at most ``RADIUS`` bits
    agree in one of ``RADIUS + 1`` blocks. At a similarity of 0.8 a larger distance has a
-   probability below one in a million.
+   probability below one in a million. The one window of a shorter document is compared with
+   the items that share enough shingles instead.
 3. The weighted Jaccard similarity of the two bags of shingles is computed exactly.
 
 The benchmark is read in parts of bounded size, each sent to all tasks for one pass.
@@ -106,33 +107,40 @@ class Benchmark:
         for width, lengths in self.groups.items():
             known, shingles = self.known[width], window_hashes(words, width)
             hit = known[np.minimum(np.searchsorted(known, shingles), len(known) - 1)] == shingles
-            fewest = min(self._needed(n - width + 1, threshold) for n in lengths)
+            fewest = threshold * (min(lengths) - width + 1) - 1e-9
             texts = np.flatnonzero(np.bincount(number[:len(hit)], hit) >= fewest)
             bounds = np.searchsorted(number, [texts, texts + 1])
             for text, a, b in zip(texts.tolist(), *bounds.tolist()):
-                own, hits = shingles[a:b - width + 1], np.concatenate([[0], np.cumsum(hit[a:b - width + 1])])
+                end = max(a, b - width + 1)
+                own, hits = shingles[a:end], np.concatenate([[0], np.cumsum(hit[a:end])])
                 for length, group in lengths.items():
                     count = length - width + 1
-                    if len(own) >= count:
-                        starts = np.flatnonzero(hits[count:] - hits[:-count] >= self._needed(count, threshold))
+                    size = min(count, len(own))
+                    if size and size >= threshold * count - 1e-9:
+                        starts = np.flatnonzero(hits[size:] - hits[:-size] >= self._needed(size, count, threshold))
                         if len(starts):
-                            out += [(text, *x) for x in self._verify(own, starts, count, length, group, threshold)]
+                            out += [(text, *x) for x in self._verify(own, starts, size, size + width - 1, group, threshold)]
         return out
 
     @staticmethod
-    def _needed(count: int, threshold: float) -> float:
-        return 2 * threshold / (1 + threshold) * count - 1e-9
+    def _needed(size: int, count: int, threshold: float) -> float:
+        """Shingles that a window of ``size`` and an item of ``count`` share at the threshold."""
+        return threshold / (1 + threshold) * (size + count) - 1e-9
 
-    @staticmethod
-    def _verify(own, starts, count, length, group, threshold):
+    @classmethod
+    def _verify(cls, own, starts, size, length, group, threshold):
         items, bags, index = group
-        low = starts[0]
-        queries, found = index.within(fingerprints(own[low:starts[-1] + count], starts - low, count))
+        low, count = starts[0], len(bags[0])
+        if size < count:
+            found = np.flatnonzero(np.isin(np.array(bags), own).sum(1) >= cls._needed(size, count, threshold))
+            queries = np.zeros(len(found), np.int64)
+        else:
+            queries, found = index.within(fingerprints(own[low:starts[-1] + size], starts - low, size))
         best: dict[int, list] = defaultdict(list)
         for q, k in zip(queries.tolist(), found.tolist()):
             start = int(starts[q])
-            _, code = np.unique(np.concatenate([own[start:start + count], bags[k]]), return_inverse=True)
-            one, two = np.bincount(code[:count], minlength=code.max() + 1), np.bincount(code[count:], minlength=code.max() + 1)
+            _, code = np.unique(np.concatenate([own[start:start + size], bags[k]]), return_inverse=True)
+            one, two = np.bincount(code[:size], minlength=code.max() + 1), np.bincount(code[size:], minlength=code.max() + 1)
             similarity = float(np.minimum(one, two).sum() / np.maximum(one, two).sum())
             if similarity >= threshold - 1e-9:
                 runs = best[k]

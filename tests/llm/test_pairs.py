@@ -219,6 +219,23 @@ def test_benchmark_passages_equal_all_windows(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
 
 
+def test_documents_shorter_than_the_item_are_compared_whole(spark):
+    rng = random.Random(7)
+    items = [(k, words(rng, n)) for k, n in enumerate([5, 9, 15, 30, 30, 59])]
+    rows, expected = [], set()
+    for k, item in items:
+        item = item.split(" ")
+        for first in range(3):
+            for less in range(1, 13):
+                own = item[first:len(item) - less]
+                rows.append((len(rows), " ".join(own)))
+                if len(own) > 4 and _similarity(own, item) >= 0.8:
+                    expected.add((rows[-1][0], k, 0, len(own) - 1, round(_similarity(own, item), 9)))
+    found = decontaminate.find_passages(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert len(expected) > 20
+    assert {(r.doc_id, r.item_id, r.first_word, r.last_word, round(r.similarity, 9)) for r in found.collect()} == expected
+
+
 def test_passages_do_not_depend_on_the_parts_of_the_benchmark(spark, monkeypatch):
     rng = random.Random(6)
     items = spark.createDataFrame([(k, words(rng, 30)) for k in range(5)], "item_id long, text string")
