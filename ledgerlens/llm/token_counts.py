@@ -32,7 +32,7 @@ def frequent_lengths(docs: DataFrame, encoder: ChunkEncoder, size: int = FREQUEN
     chunks = Texts.of(pa.array([" " + w for w in words], pa.string()))
     hashes = span_hashes(chunks.running_hash(), chunks.bounds[:-1], chunks.bounds[1:])
     order = np.argsort(hashes)
-    return hashes[order], np.array([len(encoder.ids(" " + w)) for w in words], np.uint16)[order]
+    return hashes[order], np.array([len(encoder.ids(" " + w)) for w in words], np.int64)[order]
 
 
 def count_tokens(docs: DataFrame, tokenizer: str | None = None, frequent: int = FREQUENT,

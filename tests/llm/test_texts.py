@@ -61,6 +61,13 @@ def test_token_ids_and_counts_equal_the_library(spark, library):
     assert found == {i: [*ids, packing.END_ID] for i, ids in expected.items()}
 
 
+def test_long_unbroken_runs_are_counted_whole(spark, library):
+    run = "".join(random.Random(5).choices("bcdfghjklmnpqrstvwxz", k=150_000))  # made up, like encoded data in a text
+    expected = len(library.encode(f"so {run}", add_special_tokens=False).ids)
+    assert expected > 65_536
+    assert [r.n_tokens for r in token_counts.count_tokens(documents(spark, [(1, f"so {run}")])).collect()] == [expected]
+
+
 def test_packed_windows_are_full_and_gapless(spark):
     rng = random.Random(2)
     docs = documents(spark, [(i // 2, words(rng, rng.choice([0, 3, 40, 700]))) for i in range(80)])
