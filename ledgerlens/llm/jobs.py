@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (decontaminate, language_model, line_dedup, near_dedup, packing, quality_classifier,
-                            quality_rules, suffix_dedup, token_counts)
+from ledgerlens.llm import (byte_bpe, decontaminate, language_model, lexical_search, line_dedup, merkle, near_dedup,
+                            packing, quality_classifier, quality_rules, suffix_dedup, token_counts)
 from ledgerlens.llm.stages import store
 from ledgerlens.sources.tables import read_table
 
@@ -74,3 +74,32 @@ def text_rules(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles, over any chain of links."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"), width=3, threshold=0.85)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest of the documents, each proof tried on a copy of which every other document lost its line feeds."""
+    def leaf(text: Column) -> Column:
+        return merkle.record_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+
+    lost = F.when(fold("doc_id", 2), F.replace(F.col("text"), F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", leaf(F.col("text")).alias("leaf"),
+                                                         leaf(lost).alias("copy_leaf"))
+    records = merkle.manifest(docs, "source", "doc_id", keep=["copy_leaf"])
+    folded = merkle.fold(F.col("copy_leaf"), F.col("proof"))
+    return (records.select("doc_id", "leaf", "subroot", "root", merkle.siblings(F.col("proof")).alias("proof_sha256"),
+                           folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by its words."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    tokens = byte_bpe.encode(read_table(spark, folder, "documents"))
+    n_tokens = F.octet_length("ids") / 4
+    tokens = tokens.select("doc_id", n_tokens.cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    decoded = byte_bpe.decode(tokens, keep=("doc_id", "n_tokens", "ids_sha256"))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
