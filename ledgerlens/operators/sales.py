@@ -1,5 +1,5 @@
-"""Order-to-cash figures from the ledger: billing lines, profitability, reductions per customer,
-and consolidation of partner figures across systems.
+"""Sales figures from the ledger: profitability, reductions per customer, and consolidation of
+partner figures across systems.
 
 Billing documents are the ledger documents created by billing (origin ``VBRK``). The
 customer of a billing document is filled onto every line from its customer line with a
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlens.functions.columns import MONEY, code, signed
-from ledgerlens.operators.core import DOC_KEY, LINE_KEY, checked_broadcast, unique_lines
-from ledgerlens.operators.currency import convert
+from ledgerlens.operators.core import DOC_KEY, checked_broadcast, unique_lines
 from ledgerlens.operators.subledger import posted_docs
 
 BILLING_ORIGIN = "VBRK"
@@ -42,24 +41,6 @@ def _with_customer(df: DataFrame) -> DataFrame:
             .drop("_c", "_n"))
 
 
-def sales_documents(lines: DataFrame, headers: DataFrame, companies: DataFrame, currencies: DataFrame,
-                    rates: DataFrame, to_currency: str = "EUR") -> DataFrame:
-    """Billing lines of productive companies (the sales organisations), converted to EUR.
-
-    One row per line of a posted billing document, with its customer filled from the
-    document, the signed local amount and its value in ``to_currency`` at the posting date.
-    """
-    orgs = checked_broadcast(companies.filter(F.coalesce(F.col("productive"), F.lit(False)))
-                             .select("company", F.col("currency").alias("local_currency")).dropDuplicates(["company"]))
-    h = posted_docs(headers, ["doc_type", "origin", "posting_date"]).filter(code("origin") == BILLING_ORIGIN)
-    bills = _with_customer(unique_lines(lines).join(h, list(DOC_KEY), "inner").join(orgs, "company", "inner"))
-    bills = bills.withColumn("signed_local", signed("local_amount"))
-    conv = convert(bills, rates, currencies, "signed_local", "local_currency", "posting_date", to_currency,
-                   out="signed_eur")
-    return conv.select(*LINE_KEY, "doc_type", "posting_date", "customer", "account", "account_type",
-                       "signed_local", "signed_eur", "rate_missing", "several_customers")
-
-
 def profitability(lines: DataFrame, headers: DataFrame, chart: DataFrame) -> DataFrame:
     """Gross sales, reductions, net sales, cost of goods and gross profit per company and period.
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import core, duplicates, ledger, purchasing, quality, subledger
+from ledgerlens.operators import core, duplicates, ledger, order_to_cash, purchasing, quality, sales, subledger
 from ledgerlens.operators.core import DOC_KEY, LINE_KEY
 from ledgerlens.sources.tables import Extract
 
@@ -109,3 +109,16 @@ def p2p_audit_run(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024,
                     F.coalesce(F.col("retroactive"), F.lit(False)).alias("retroactive"),
                     F.coalesce(F.col("blanket"), F.lit(False)).alias("blanket")))
 
+
+def o2c_audit_run(spark: SparkSession, root: str, run: str = "o2c_audit_run") -> DataFrame:
+    """Sales audit: documents, flows, profitability, reductions and the life of receivables; findings per flow."""
+    x = Extract(spark, root)
+    lines = _stage(spark, run, "lines", core.unique_lines(x.doc_lines))
+    headers = _stage(spark, run, "headers", core.unique_headers(x.doc_headers))
+    chart = ledger.chart_of_accounts(x.accounts, x.companies)
+    _stage(spark, run, "sales_documents", order_to_cash.sales_documents(x.sales_items, x.companies, x.currencies, x.fx_rates))
+    flows = _stage(spark, run, "o2c_flows", order_to_cash.o2c_flows(x.sales_items, lines, headers))
+    _stage(spark, run, "profitability", sales.profitability(lines, headers, chart))
+    _stage(spark, run, "sales_reductions", sales.sales_reductions(lines, headers, chart))
+    _stage(spark, run, "receivables_lifecycle", subledger.receivables_lifecycle(lines, headers))
+    return order_to_cash.flow_findings(flows)

@@ -7,13 +7,13 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import access, assets, core, ledger, sales
+from ledgerlens.operators import access, assets, core, ledger, order_to_cash, sales
 from ledgerlens.sources.tables import Extract
 
 
 def sales_documents(spark: SparkSession, root: str) -> DataFrame:
     x = Extract(spark, root)
-    return sales.sales_documents(x.doc_lines, x.doc_headers, x.companies, x.currencies, x.fx_rates)
+    return order_to_cash.sales_documents(x.sales_items, x.companies, x.currencies, x.fx_rates)
 
 
 def profitability(spark: SparkSession, root: str) -> DataFrame:
