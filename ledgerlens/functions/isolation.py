@@ -2,8 +2,8 @@
 
 A tree is a set of node rows: ``node``, ``feature`` (-1 for a leaf), ``threshold``,
 ``left``, ``right`` and ``size`` (points that reached a leaf). Fitting one tree and
-scoring a batch of points against a whole forest are pure numpy, called from Spark's
-``applyInPandas`` (one group per tree) and ``mapInPandas`` (one batch of points).
+following a block of points through a few trees are pure numpy, called from Spark's
+``applyInPandas``: one group per tree, and one per block of points and group of trees.
 This module is pickled by value, so Python workers do not need the package installed.
 """
 
@@ -95,32 +95,19 @@ def path_lengths(points: np.ndarray, tree: dict[str, np.ndarray]) -> np.ndarray:
     return depth + average_path(tree["size"][node])
 
 
-_FORESTS: dict[str, list[dict[str, np.ndarray]]] = {}
+# Path lengths are added as whole numbers of this fraction, so their sum doesn't depend on the order.
+PATH_UNIT = 2.0 ** -20
 
 
-def load_forest(path: str) -> list[dict[str, np.ndarray]]:
-    """Trees of a forest written as a Parquet table of node rows (cached per worker)."""
-    if path not in _FORESTS:
-        import pyarrow.parquet as pq
+def sum_paths(key: list[str], features: list[str]):
+    """Cogrouped ``applyInPandas`` function: payments and some trees -> each payment's path lengths, summed up."""
 
-        local = path[len("file:"):] if path.startswith("file:") else path
-        nodes = pq.read_table(local).to_pandas().sort_values(["tree", "node"])
-        _FORESTS[path] = [{c: g[c].to_numpy() for c in ("feature", "threshold", "left", "right", "size")}
-                          for _, g in nodes.groupby("tree", sort=True)]
-    return _FORESTS[path]
+    def run(points: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+        x = points[features].to_numpy(dtype="float64")
+        total = np.zeros(len(x), dtype="int64")
+        for _, tree in nodes.sort_values(["tree", "node"]).groupby("tree", sort=True) if len(x) else ():
+            arrays = {c: tree[c].to_numpy() for c in ("feature", "threshold", "left", "right", "size")}
+            total += np.rint(path_lengths(x, arrays) / PATH_UNIT).astype("int64")
+        return points[key].assign(paths=total)
 
-
-def score_batches(forest_path: str, features: list[str], sample_size: int):
-    """``mapInPandas`` function: batches of points -> the same rows with ``score``."""
-    norm = float(average_path(np.array([float(sample_size)]))[0]) or 1.0
-
-    def score(batches):
-        forest = load_forest(forest_path)
-        for pdf in batches:
-            x = pdf[features].to_numpy(dtype="float64")
-            mean = np.mean([path_lengths(x, t) for t in forest], axis=0) if len(x) else np.zeros(0)
-            out = pdf.drop(columns=features)
-            out["score"] = np.power(2.0, -mean / norm)
-            yield out
-
-    return score
+    return run

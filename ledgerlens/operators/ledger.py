@@ -357,6 +357,53 @@ def trial_balance(totals: DataFrame, ledger: str = "00") -> DataFrame:
     )
 
 
+def translated_balances(totals: DataFrame, companies: DataFrame, currencies: DataFrame, rates: DataFrame,
+                        ledger: str = "00", to_currency: str = "EUR") -> DataFrame:
+    """Trial balance per account in one currency, each of its 17 amounts at the rate of its own day.
+
+    The opening balance is priced on the last day of the previous fiscal year, a period's
+    movement on the period's last day, adjustment periods on the year's last day. Fiscal years
+    start in January, or in April for variant V3. Zero amounts need no rate.
+    """
+    variants = checked_broadcast(companies.select("company", code("fiscal_variant").alias("_variant")).dropDuplicates(["company"]))
+    t = totals.filter(code("ledger") == ledger).join(variants, "company", "left")
+    begins = F.make_date("fiscal_year", F.when(F.col("_variant") == "V3", 4).otherwise(1), F.lit(1))
+    amounts = [F.struct(F.lit(k).alias("period"), F.date_sub(F.add_months(begins, min(k, 12)), 1).alias("day"),
+                        F.col(c).alias("amount")) for k, c in enumerate(("opening",) + PERIOD_COLS)]
+    rows = t.select("company", "account", "fiscal_year", code("side").alias("side"), "currency", F.inline(F.array(*amounts)))
+    # Accounts without any movement keep their row through the opening amount.
+    rows = rows.where((F.col("period") == 0) | (F.col("amount") != 0))
+    priced = convert(rows, rates, currencies, "amount", "currency", "day", to_currency, out="value")
+    opening = F.col("period") == 0
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("value"))), F.lit(0)).cast(MONEY)
+
+    return priced.groupBy("company", "account", "fiscal_year").agg(
+        total(opening).alias("opening_eur"), total(~opening & (F.col("side") == "S")).alias("debit_eur"),
+        (-total(~opening & (F.col("side") == "H"))).cast(MONEY).alias("credit_eur"),
+        F.bool_or(F.col("rate_missing") & (F.col("amount") != 0)).alias("rate_missing"))
+
+
+def group_trial_balance(translated: DataFrame, chart: DataFrame) -> DataFrame:
+    """Translated balances added up by group account, company and year.
+
+    ``translation_gap`` is what the change of rates and unclosed balances leave between one
+    year's closing and the next one's opening; null without a previous year.
+    """
+    group = checked_broadcast(chart.select("company", "account", "group_account"))
+    sums = ("opening_eur", "debit_eur", "credit_eur")
+    t = (translated.join(group, ["company", "account"], "left")
+         .groupBy(F.coalesce(blank_to_null("group_account"), F.lit("UNMAPPED")).alias("group_account"), "company", "fiscal_year")
+         .agg(*[F.sum(c).cast(MONEY).alias(c) for c in sums], F.bool_or("rate_missing").alias("rate_missing"))
+         .withColumn("closing_eur", (F.col("opening_eur") + F.col("debit_eur") - F.col("credit_eur")).cast(MONEY)))
+    w = Window.partitionBy("group_account", "company").orderBy("fiscal_year")
+    follows = F.lag("fiscal_year").over(w) == F.col("fiscal_year") - 1
+    gap = F.when(follows, F.lag("closing_eur").over(w) - F.col("opening_eur")).cast(MONEY)
+    return t.withColumn("translation_gap", gap).select(
+        "group_account", "company", "fiscal_year", *sums, "closing_eur", "translation_gap", "rate_missing")
+
+
 def running_balances(totals: DataFrame, ledger: str = "00") -> DataFrame:
     """Movement and cumulative balance for periods 0 (opening) to 16 of each account and year.
 

@@ -3,8 +3,8 @@
 The isolation forest is fitted and applied on Spark: every payment is assigned to the
 trees whose sample it falls in by a seeded hash (no driver-side sampling), each tree is
 fitted in its own ``applyInPandas`` group from at most ``sample_size`` rows, the forest is
-written as a table next to the other results (kept with its seed), and payments are
-scored in Arrow batches by ``mapInPandas``. The most isolated rows are marked with a
+written as a table next to the other results (kept with its seed), and blocks of payments
+are scored against groups of trees. The most isolated rows are marked with a
 distributed global ranking, not a collect.
 
 Document classes are predicted with a ``pyspark.ml`` pipeline (tokenizer, hashing term
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import is_blank
-from ledgerlens.functions.isolation import NODE_COLUMNS, fit_group, score_batches
+from ledgerlens.functions.isolation import NODE_COLUMNS, PATH_UNIT, average_path, fit_group, sum_paths
 from ledgerlens.operators.core import sequence_number
 
 ANOMALY_FEATURES = ("payee_code", "account_code", "country_code", "bank_country_code", "amount_value")
@@ -72,12 +72,37 @@ def fit_isolation_forest(features: DataFrame, n: int, forest_path: str, trees: i
     return psi
 
 
-def score_payments(features: DataFrame, forest_path: str, sample_size: int, n: int,
-                   share: float = 0.001) -> DataFrame:
-    """Anomaly score in [0, 1] per payment; the ``round(share * n)`` highest are anomalies."""
-    cols = list(ANOMALY_FEATURES)
-    out_schema = "company string, doc_id string, partner_id string, amount decimal(19,4), score double"
-    scored = features.mapInPandas(score_batches(forest_path, cols, sample_size), out_schema)
+# What one scoring task holds: nodes of a group of trees, and payments of a block.
+GROUP_NODES = 4_000_000
+BLOCK_PAYMENTS = 200_000
+
+
+def score_payments(features: DataFrame, forest_path: str, sample_size: int, n: int, share: float = 0.001,
+                   group_nodes: int = GROUP_NODES) -> DataFrame:
+    """Anomaly score in [0, 1] per payment; the ``round(share * n)`` highest are anomalies.
+
+    The forest is scored in groups of trees of about ``group_nodes`` nodes: every block of
+    payments meets every group once, and the path lengths are summed up per payment. No task
+    holds the whole forest, and the scores don't depend on the size of the groups.
+    """
+    cols, key = list(ANOMALY_FEATURES), ["company", "doc_id"]
+    forest = features.sparkSession.read.parquet(forest_path)
+    trees, nodes = forest.agg(F.count_distinct("tree"), F.count(F.lit(1))).first()
+    per_group = max(1, int(group_nodes * trees / max(nodes, 1)))
+    groups, blocks = -(-trees // per_group), max(1, -(-n // BLOCK_PAYMENTS))
+    # Enough blocks to keep the cluster busy when there are few groups of trees.
+    blocks = max(blocks, features.sparkSession.sparkContext.defaultParallelism // max(groups, 1))
+    points = features.select(*key, *cols, F.pmod(F.xxhash64(*key), F.lit(blocks)).cast("int").alias("block"),
+                             F.explode(F.sequence(F.lit(0), F.lit(max(groups, 1) - 1))).alias("group"))
+    parts = forest.select("*", F.floor(F.col("tree") / per_group).cast("int").alias("group"),
+                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    paths = (points.groupBy("block", "group").cogroup(parts.groupBy("block", "group"))
+             .applyInPandas(sum_paths(key, cols), "company string, doc_id string, paths long")
+             .groupBy(*key).agg(F.sum("paths").alias("paths")))
+    norm = float(average_path(float(sample_size))) or 1.0
+    mean = F.col("paths") * F.lit(PATH_UNIT / max(trees, 1))
+    scored = features.select(*key, "partner_id", "amount").join(paths, key).withColumn(
+        "score", F.pow(F.lit(2.0), -mean / F.lit(norm)))
     k = max(1, round(share * n))
     ranked = sequence_number(scored, [F.col("score").desc(), F.col("company"), F.col("doc_id")], "_rank")
     return ranked.select("company", "doc_id", "partner_id", "amount", "score", (F.col("_rank") <= k).alias("is_anomaly"))

@@ -36,9 +36,9 @@ with recursive edges as (
     group by g.user_id, m.tcode
     having count(distinct m.object) = (select count(distinct object) from checks c where c.tcode = m.tcode)
 ), rules as (
-    select distinct r.rule_id, tcode from (select unnest(rules) as r, tcode from transactions)
+    select distinct r.rule_id, r.risk, tcode from (select unnest(rules) as r, tcode from transactions)
 )
-select user_id, rule_id, list_sort(list(distinct tcode)) as tcodes,
+select user_id, rule_id, min(risk) as risk, list_sort(list(distinct tcode)) as tcodes,
        list_sort(list_distinct(flatten(list(granting_roles)))) as granting_roles
 from runs join rules using (tcode)
 group by user_id, rule_id

@@ -91,6 +91,14 @@ def trial_balance(spark: SparkSession, root: str, write: bool = True) -> DataFra
     return core.write_table(tb, core.output_path(spark, "trial_balance"))
 
 
+def group_trial_balance(spark: SparkSession, root: str) -> DataFrame:
+    """The group's trial balance in EUR; the translated balance of every account is written first."""
+    x = Extract(spark, root)
+    translated = core.write_table(ledger.translated_balances(x.ledger_totals, x.companies, x.currencies, x.fx_rates),
+                                  core.output_path(spark, "group_trial_balance/accounts"))
+    return ledger.group_trial_balance(translated, ledger.chart_of_accounts(x.accounts, x.companies))
+
+
 def running_balances(spark: SparkSession, root: str) -> DataFrame:
     return ledger.running_balances(Extract(spark, root).ledger_totals)
 

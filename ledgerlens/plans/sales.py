@@ -1,4 +1,4 @@
-"""Order-to-cash, asset, cash-tracing and user-activity jobs on an engagement folder."""
+"""Order-to-cash, asset and cash-tracing jobs on an engagement folder."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import access, assets, core, ledger, order_to_cash, sales
+from ledgerlens.operators import assets, core, ledger, order_to_cash, sales
 from ledgerlens.sources.tables import Extract
 
 
@@ -54,7 +54,3 @@ def asset_register(spark: SparkSession, root: str) -> DataFrame:
 def trace_bank_outflows(spark: SparkSession, root: str) -> DataFrame:
     x = Extract(spark, root)
     return assets.trace_bank_outflows(x.doc_lines, x.doc_headers, ledger.chart_of_accounts(x.accounts, x.companies))
-
-
-def leaver_mover_access(spark: SparkSession, root: str, dormant_days: int = 90) -> DataFrame:
-    return access.leaver_mover_access(Extract(spark, root).doc_headers, dormant_days)

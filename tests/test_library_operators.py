@@ -41,22 +41,79 @@ def test_every_checked_value_is_needed_and_companies_come_from_the_same_authoris
     checks = spark.createDataFrame([("F110", "PAY", "ACTVT", "02"), ("F110", "PAY", "ACTVT", "21")],
                                    "tcode string, object string, field string, value string")
     assert [(r.user_id, r.tcode) for r in access.effective_access(grants, checks).collect()] == [("ANNA", "F110")]
-    assert [tuple(r) for r in access.company_scopes(grants, checks).collect()] == [("ANNA", "F110", "1000", None)]
+    named = spark.createDataFrame([("F110", "PAY")], "tcode string, object string")
+    scopes = access.company_scopes(grants, checks, named, ["1000", "2000"])
+    assert [tuple(r) for r in scopes.collect()] == [("ANNA", "F110", ["1000"])]
+
+
+def test_a_company_counts_if_all_objects_are_open_there(spark):
+    """PAY and BANK both name a company; a placeholder opens none, and MENU names none."""
+    def auth(user, auth_id, obj, low, high=None):
+        return [(user, "R", "R", auth_id, obj, "ACTVT", "01", None), (user, "R", "R", auth_id, obj, "BUKRS", low, high)]
+
+    rows = (auth("ANNA", "A1", "PAY", "1000", "1999") + auth("ANNA", "A2", "BANK", "1200") + auth("ANNA", "A3", "BANK", "2000")
+            + auth("BERT", "B1", "PAY", "*") + auth("BERT", "B2", "BANK", "$BUKRS")
+            + [(u, "R", "R", f"M{u}", "MENU", "ACTVT", "01", None) for u in ("ANNA", "BERT")])
+    grants = spark.createDataFrame(rows, "user_id string, granting_role string, role string, auth_id string, object string, "
+                                         "field string, low string, high string")
+    checks = spark.createDataFrame([("F110", "PAY", "ACTVT", "01"), ("F110", "BANK", "ACTVT", "01"), ("OB52", "MENU", "ACTVT", "01")],
+                                   "tcode string, object string, field string, value string")
+    named = spark.createDataFrame([("F110", "PAY"), ("F110", "BANK")], "tcode string, object string")
+    codes = ["1000", "1200", "2000"]
+    scopes = access.company_scopes(grants, checks, named, codes)
+    assert {tuple(r)[:2]: r.companies for r in scopes.collect()} == {("ANNA", "F110"): ["1200"], ("BERT", "F110"): []}
+    rules = spark.createDataFrame([("S1", "High", "F110"), ("S1", "High", "OB52")], "rule_id string, risk string, tcode string")
+    conflicts = access.access_conflicts(access.effective_access(grants, checks), rules)
+    assert conflicts.count() == 2
+    found = access.scoped_access_conflicts(conflicts, scopes, codes).collect()
+    assert [(r.user_id, r.risk, r.companies) for r in found] == [("ANNA", "High", ["1200"])]
+
+
+def test_every_company_through_several_grants(spark):
+    rows = [("ANNA", "R1", "R1", "A1", "PAY", "BUKRS", "1000", "1999"), ("ANNA", "R2", "R2", "A2", "PAY", "BUKRS", "2*", None),
+            ("BERT", "R1", "R1", "A1", "PAY", "BUKRS", "1000", "1999"), ("BERT", "R3", "R3", "A3", "S_TABU_DIS", "ACTVT", "01", "03"),
+            ("DDIC", "R4", "R4", "A4", "S_TCODE", "TCD", "*", None)]
+    grants = spark.createDataFrame(rows, "user_id string, granting_role string, role string, auth_id string, object string, "
+                                         "field string, low string, high string")
+    found = {(r.user_id, r.control, r.object): r.roles for r in access.user_controls(grants, ["1000", "1200", "2000"]).collect()}
+    assert found == {("ANNA", "every company", "PAY"): ["R1", "R2"], ("BERT", "direct table edits", "S_TABU_DIS"): ["R3"],
+                     ("DDIC", "every transaction", "S_TCODE"): ["R4"], ("DDIC", "default user", None): ["R4"]}
+
+
+def test_entries_after_leaving_and_after_the_last_valid_day(spark):
+    def on(m, d):
+        return dt.date(2024, m, d)
+
+    users = spark.createDataFrame(
+        [("ANNA", "A", "STAFF", None, [(on(1, 1), "01", "Clerk"), (on(5, 1), "10", None), (on(8, 1), "01", "Clerk")]),
+         ("BERT", "A", "STAFF", on(6, 30), []), ("CARL", "A", "DISABLED", None, None),
+         ("DORA", "A", None, None, [(on(1, 1), "01", "Clerk"), (on(3, 1), "02", "Buyer")])],
+        "user_id string, user_type string, user_group string, valid_to date, moves array<struct<begins:date,action:string,job:string>>")
+    entries = [("anna ", on(4, 30)), ("ANNA", on(5, 1)), ("ANNA", on(7, 31)), ("ANNA", on(8, 1)), ("BERT", on(6, 30)),
+               ("CARL", on(2, 2)), ("DORA", on(12, 1))]
+    headers = spark.createDataFrame([("1000", 2024, str(k), u, d) for k, (u, d) in enumerate(entries)],
+                                    "company string, fiscal_year int, doc_id string, user_id string, entry_date date")
+    openers = spark.createDataFrame([("DORA",)], "user_id string")
+    found = {r.user_id: r for r in access.leaver_mover_access(users, headers, openers, on(12, 31), ["DISABLED"]).collect()}
+    assert (found["ANNA"].entries, found["ANNA"].entries_after_leaving, found["ANNA"].left_on) == (4, 2, None)
+    assert found["BERT"].entries_after_expiry == 0 and found["DORA"].job_changed_on == on(3, 1)
+    assert {k for k, r in found.items() if r.needs_review} == {"ANNA", "CARL", "DORA"}
 
 
 def test_conflicts_and_company_scope(spark):
     acc = spark.createDataFrame([("U1", "FK01", ["R1"]), ("U1", "F110", ["R2"]), ("U2", "FK01", ["R1"])],
                                 "user_id string, tcode string, granting_roles array<string>")
-    rules = spark.createDataFrame([("SOD1", "FK01"), ("SOD1", "F110")], "rule_id string, tcode string")
+    rules = spark.createDataFrame([("SOD1", "High", "FK01"), ("SOD1", "High", "F110")], "rule_id string, risk string, tcode string")
     conflicts = access.access_conflicts(acc, rules)
     assert [(r.user_id, r.tcodes, r.granting_roles) for r in conflicts.collect()] == [
         ("U1", ["F110", "FK01"], ["R1", "R2"])]
-    disjoint = spark.createDataFrame([("U1", "FK01", "1000", ""), ("U1", "F110", "2000", "2999")],
-                                     "user_id string, tcode string, low string, high string")
-    overlap = spark.createDataFrame([("U1", "FK01", "1000", "1999"), ("U1", "F110", "1500", "")],
-                                    "user_id string, tcode string, low string, high string")
-    assert access.scoped_access_conflicts(conflicts, disjoint).count() == 0
-    assert access.scoped_access_conflicts(conflicts, overlap).count() == 1
+    disjoint = spark.createDataFrame([("U1", "FK01", ["1000"]), ("U1", "F110", ["1500", "2000"])],
+                                     "user_id string, tcode string, companies array<string>")
+    overlap = spark.createDataFrame([("U1", "FK01", ["1000", "1500"]), ("U1", "F110", ["1500"])],
+                                    "user_id string, tcode string, companies array<string>")
+    codes = ["1000", "1500", "2000"]
+    assert access.scoped_access_conflicts(conflicts, disjoint, codes).count() == 0
+    assert access.scoped_access_conflicts(conflicts, overlap, codes).count() == 1
 
 
 def test_flatten_hierarchy_paths_and_bridge(spark):

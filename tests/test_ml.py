@@ -31,6 +31,15 @@ def test_same_seed_same_scores(spark, sf01):
     assert a == b
 
 
+def test_scores_do_not_depend_on_the_groups_of_trees(spark, sf01, tmp_path):
+    features = ml.payment_features(ml.eligible_payments(Extract(spark, sf01).payment_runs)).limit(300).cache()
+    n = features.count()
+    size = ml.fit_isolation_forest(features, n, str(tmp_path / "forest"), trees=12, seed=3)
+    scores = [{(r.company, r.doc_id): r.score for r in ml.score_payments(
+        features, str(tmp_path / "forest"), size, n, group_nodes=nodes).collect()} for nodes in (1, 3000, 10**9)]
+    assert scores[0] == scores[1] == scores[2] and len(scores[0]) == n
+
+
 def test_document_class_held_out_accuracy(spark, sf01):
     out = ml_jobs.predict_document_class(spark, sf01)
     assert set(r.predicted_class for r in out.collect()) <= {"invoice", "invoice_cancellation", "payment",
