@@ -31,8 +31,8 @@ from ledgerlens.llm.tokenizer import ChunkTable, default_path
 # How texts are split before merging, as the rank file's vocabulary was made for.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# A full memory of pieces is emptied; its size only affects speed.
-PIECES = 200_000
+# A worker remembers so many chunks of text and pieces of them. A full memory is emptied; its size only affects speed.
+CHUNKS, PIECES = 600_000, 300_000
 
 
 def byte_characters() -> str:
@@ -94,7 +94,7 @@ class PieceEncoder:
 
 @cache
 def _encoder(path: str) -> ChunkTable:
-    return ChunkTable(PieceEncoder(path))
+    return ChunkTable(PieceEncoder(path), CHUNKS)
 
 
 @cache

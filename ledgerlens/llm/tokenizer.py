@@ -106,8 +106,8 @@ def chunk_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class ChunkTable:
     """Ids of the chunks seen so far, in arrays that grow; a full table is emptied."""
 
-    def __init__(self, encoder: ChunkEncoder):
-        self.encoder = encoder
+    def __init__(self, encoder: ChunkEncoder, entries: int = CACHE_ENTRIES):
+        self.encoder, self.entries = encoder, entries
         self.tab = encoder.ids("\t")[0]
         self._clear()
 
@@ -123,7 +123,7 @@ class ChunkTable:
     def rows(self, texts: Texts, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Rows of the given chunks; chunks not met before are encoded."""
         hashes, first, back = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.row) + len(hashes) > CACHE_ENTRIES:
+        if len(self.row) + len(hashes) > self.entries:
             self._clear()
         rows = np.fromiter(map(self.row.get, hashes.tolist(), repeat(-1)), np.int64, len(hashes))
         new = np.flatnonzero(rows < 0)
