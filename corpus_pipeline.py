@@ -4,8 +4,8 @@ Each stage is a function of (spark, docs, folder) that works on what the stage b
 kept; ``folder`` holds the labels and the benchmark. ``run`` writes every stage's result to
 the shared folder that ``spark.checkpoint.dir`` names and reads it again for the next one.
 
-Rows that share an id are one document to the stages that compare documents; null texts
-count as empty, and rows with a null id pass those stages unchanged.
+A document is an id with its text: where an id comes with two texts, each is judged by
+itself, and rows equal in both are copies of which one stays. Null texts count as empty.
 """
 
 from __future__ import annotations
@@ -39,16 +39,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return cut.where(has_words | F.col(blank)).withColumns(lengths).select(*docs.columns)
 
 
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number that stands for id and text together, and that column's name."""
+    key = fresh("key", docs.columns)
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    others = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates, and one of rows that are equal in id and text."""
+    rows, key = _keyed(docs)
+    judged = near_dedup.near_duplicates(rows, doc_id=key).groupBy("doc_id").agg(
+        F.first("kept").alias("kept"), F.count(F.lit(1)).alias("copies"))
+    judged = store(judged.where("not kept or copies > 1").withColumnRenamed("doc_id", key), "duplicates")
+    copies = rows.join(judged.where("kept").select(key), key, "left_semi").dropDuplicates([key])
+    return rows.join(judged.select(key), key, "left_anti").unionByName(copies).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = decontaminate.find_passages(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    rows, key = _keyed(docs)
+    found = decontaminate.find_passages(rows, read_table(spark, folder, "benchmark"), doc_id=key)
+    return rows.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
