@@ -26,6 +26,17 @@ class ControlRule:
     evidence: Sequence[str] = field(default_factory=tuple)
 
 
+# Settings of ledger accounts that let postings bypass the subledgers or the statements.
+FINANCE_RULES = (
+    ControlRule("reconciliation account open to manual posting", "accounts", ("company", "account"),
+                "trim(recon_kind) <> '' and manual_ok", ("recon_kind", "manual_ok")),
+    ControlRule("account without statement category", "accounts", ("company", "account"),
+                "trim(coalesce(statement_category, '')) = ''", ("account_class",)),
+    ControlRule("bank account outside cash", "accounts", ("company", "account"),
+                "is_bank and coalesce(trim(statement_category), '') <> 'CASH'", ("statement_category",)),
+)
+
+
 def evaluate_controls(tables: Mapping[str, DataFrame], rules: Sequence[ControlRule], source_system: str,
                       failed_only: bool = False) -> DataFrame:
     """Findings of every rule, one scan per settings table."""

@@ -167,6 +167,22 @@ def sequence_number(df: DataFrame, order: Sequence[Column], name: str = "seq") -
             .drop("_pid", "_local", "_offset"))
 
 
+def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[Column], totals: Mapping[str, str]) -> DataFrame:
+    """Add running totals per group, ``totals`` naming each summed column's total; nulls count as zero.
+
+    The rows are range-partitioned by group and order, so a large group spreads over many
+    tasks. Each task adds up its own rows, and the sums of a group's earlier partitions (one
+    row per partition and group) are added to them. Groups must not be null.
+    """
+    ordered = materialize(df.orderBy(*group, *order).withColumn("_pid", F.spark_partition_id()))
+    own = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ordered.groupBy("_pid", *group).agg(*[F.sum(c).alias(f"_{t}") for c, t in totals.items()])
+    before = sums.select("_pid", *group, *[F.coalesce(F.sum(f"_{t}").over(earlier), F.lit(0)).alias(f"_{t}") for t in totals.values()])
+    rows = ordered.withColumns({t: F.coalesce(F.sum(c).over(own), F.lit(0)) for c, t in totals.items()}).join(before, ["_pid", *group])
+    return rows.withColumns({t: F.col(t) + F.col(f"_{t}") for t in totals.values()}).drop("_pid", *[f"_{t}" for t in totals.values()])
+
+
 # --------------------------------------------------------------------------- reconcile
 
 def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str], left_measures: Sequence[str],

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import access
+from ledgerlens.operators import access, hierarchy
 from ledgerlens.operators.core import materialize, output_path, write_table
 from ledgerlens.operators.ledger import PERIOD_END
 from ledgerlens.sources.tables import Extract
@@ -93,3 +93,11 @@ def access_audit_run(spark: SparkSession, root: str, as_of: dt.date = PERIOD_END
     leavers = stage("leaver_mover_access", access.leaver_mover_access(
         x.users, x.doc_headers, runs.where(F.col("tcode") == PERIOD_TCODE), as_of, DISABLED_GROUPS))
     return access.access_summary(x.users, runs, conflicts, scoped, leavers)
+
+
+def flatten_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Paths from every top role to the roles inside it, with the roles on each level."""
+    roles = Extract(spark, root).roles
+    edges = roles.select(F.col("role").alias("parent"), F.explode("children").alias("child")).distinct()
+    closure = materialize(access.role_closure(edges))
+    return hierarchy.hierarchy_members(roles.select(F.col("role").alias("node")), edges, closure)

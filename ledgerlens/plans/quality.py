@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import core, quality
+from ledgerlens.operators import controls, core, quality
 from ledgerlens.operators.core import LINE_KEY
 from ledgerlens.sources.tables import Extract
 
@@ -134,3 +135,10 @@ def publish_table(spark: SparkSession, root: str, prefix: str = "jh_", path: str
     core.record_metrics(spark, "publish_table", {"path": target, "rows": obs.get["rows"]})
     return written
 
+
+def finance_controls(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger accounts whose settings break a finance control, one row per account and rule."""
+    accounts = Extract(spark, root).accounts
+    per_account = accounts.where(F.trim("account") != "").dropDuplicates(["company", "account", "lang"])
+    found = controls.evaluate_controls({"accounts": per_account}, controls.FINANCE_RULES, PurePosixPath(root.rstrip("/")).name, True)
+    return found.dropDuplicates(["control_id", "object_key"])

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from ledgerlens.operators import access, aftersales, hierarchy, masterdata
+from pyspark.sql import functions as F
+
+from ledgerlens.operators import access, aftersales, core, hierarchy, masterdata
 
 
 def test_role_closure_follows_nesting_and_stops_on_cycles(spark):
@@ -123,6 +125,27 @@ def test_flatten_hierarchy_paths_and_bridge(spark):
     assert {(r.level, r.member) for r in bridge.filter("path_id = 'H>A>A1'").collect()} == {(0, "H"), (1, "A"), (2, "A1")}
 
 
+def test_nodes_that_hold_each_other_share_a_level(spark):
+    edges = spark.createDataFrame([("A", "B"), ("B", "C"), ("C", "B"), ("C", "D"), ("X", "Y"), ("Y", "X")],
+                                  "parent string, child string")
+    nodes = spark.createDataFrame([(c,) for c in "ABCDXYZ"], "node string")
+    found = hierarchy.hierarchy_members(nodes, edges, access.role_closure(edges)).collect()
+    assert sorted((r.path_id, r.level, r.node) for r in found) == [
+        ("A>B>D", 0, "A"), ("A>B>D", 1, "B"), ("A>B>D", 1, "C"), ("A>B>D", 2, "D"), ("X", 0, "X"), ("X", 0, "Y"), ("Z", 0, "Z")]
+
+
+def test_running_totals_go_on_across_partitions(spark):
+    """One group fills nearly all partitions."""
+    rows = [("hot" if k % 10 else "cold", k, k % 7 - 3 if k % 13 else None) for k in range(2000)]
+    df = spark.createDataFrame(rows, "name string, at int, amount int").repartition(6)
+    found = core.running_totals(df, ["name"], [F.col("at")], {"amount": "total"}).collect()
+    expected, sums = {}, {"hot": 0, "cold": 0}
+    for name, at, amount in rows:
+        sums[name] += amount or 0
+        expected[at] = sums[name]
+    assert {r["at"]: r.total for r in found} == expected
+
+
 def test_repeat_repairs_limit_is_inclusive(spark):
     claims = spark.createDataFrame([("J1", "S1", dt.date(2024, 1, 1)), ("J2", "S1", dt.date(2024, 3, 31)),
                                     ("J3", "S1", dt.date(2024, 7, 1))], "job_id string, serial string, repair_date date")
