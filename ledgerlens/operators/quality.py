@@ -165,6 +165,19 @@ def reconcile_report(totals: DataFrame, lines: DataFrame, headers: DataFrame, le
                     "in_ledger", "in_report", "discrepancy")
 
 
+def comparison_summary(comparison: DataFrame, check: str, sides: tuple[str, str]) -> DataFrame:
+    """Per company and year, the compared rows, those that differ or stand on one side only, and the summed difference.
+
+    Differences are summed without their sign, so one can't offset another.
+    """
+    left, right = sides
+    return (comparison.groupBy("company", "fiscal_year")
+            .agg(F.count(F.lit(1)).alias("compared"), F.count(F.when(F.col("discrepancy"), 1)).alias("discrepancies"),
+                 F.count(F.when(F.col(left) != F.col(right), 1)).alias("one_sided"),
+                 F.sum(F.abs("net_difference")).cast(MONEY).alias("difference"))
+            .select(F.lit(check).alias("check"), "*", (F.col("discrepancies") == 0).alias("passed")))
+
+
 # --------------------------------------------------------------------------- preparation
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,13 +10,15 @@ Run parameters are explicit arguments and are recorded with the tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import core, duplicates, ledger, order_to_cash, purchasing, quality, sales, subledger
 from ledgerlens.operators.core import DOC_KEY, LINE_KEY
-from ledgerlens.sources.tables import Extract
+from ledgerlens.plans.quality import LOAD_TABLES
+from ledgerlens.sources.tables import TABLE_KEYS, Extract
 
 
 def _stage(spark: SparkSession, run: str, name: str, df: DataFrame) -> DataFrame:
@@ -122,3 +124,18 @@ def o2c_audit_run(spark: SparkSession, root: str, run: str = "o2c_audit_run") ->
     _stage(spark, run, "sales_reductions", sales.sales_reductions(lines, headers, chart))
     _stage(spark, run, "receivables_lifecycle", subledger.receivables_lifecycle(lines, headers))
     return order_to_cash.flow_findings(flows)
+
+
+def data_validation_run(spark: SparkSession, root: str, run: str = "data_validation_run") -> DataFrame:
+    """Validate a load: counts, key violations, and the ledger against period totals, subledger and printed report."""
+    x = Extract(spark, root)
+    _stage(spark, run, "load_completeness", quality.load_completeness({t: getattr(x, t) for t in LOAD_TABLES}))
+    _stage(spark, run, "key_violations", quality.key_violations({"doc_headers": x.doc_headers, "doc_lines": x.doc_lines}))
+    lines = _stage(spark, run, "lines", core.unique_lines(x.doc_lines))
+    headers = _stage(spark, run, "headers", core.unique_headers(x.doc_headers))
+    totals = x.ledger_totals.dropDuplicates(list(TABLE_KEYS["ledger_totals"]))
+    checks = (("reconcile_tb_gl", ("in_tb", "in_gl"), quality.reconcile_tb_gl(totals, lines, headers)),
+              ("reconcile_subledger", ("in_gl", "in_subledger"), quality.reconcile_subledger(lines, headers, x.accounts)),
+              ("reconcile_report", ("in_ledger", "in_report"), quality.reconcile_report(totals, lines, headers)))
+    return reduce(DataFrame.unionByName, [
+        quality.comparison_summary(_stage(spark, run, name, compared), name, sides) for name, sides, compared in checks])
