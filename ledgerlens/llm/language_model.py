@@ -1,16 +1,18 @@
 """Corpus scoring by a hierarchical Pitman-Yor model, seated by Gibbs sampling.
 
-A word's context is the nearest earlier word of at most three bytes, mostly a function word,
-hashed to one of 1,024 restaurants. All of them share one parent, whose own base gives a
-fixed share to words never seen and spreads the rest over the known ones. Customers are the
-training tokens; every table of a context sends one customer to the parent.
+A token's context is the word before it; a text's first token follows an end token. Contexts are
+hashed to restaurants, whose number grows with the cube root of the corpus, so frequent words
+have one nearly to themselves and rare ones share. All restaurants share one parent, whose own
+base gives a fixed share to words never seen and spreads the rest over the known ones. Customers
+are the training tokens; every table of a context sends one customer to the parent.
 
 1. Texts are read in blocks. A block sends its distinct (word, context) pairs with their
    training counts to buckets by word hash, so a frequent word travels once per block.
 2. Each bucket adds up the counts and remembers which of them each block asked for.
 3. In every sweep all buckets reseat their customers, given the totals per restaurant after
-   the last sweep; only these totals (a few thousand numbers) pass through the driver. The
-   seating follows from a seed, so it is replayed instead of stored.
+   the last sweep; only these totals pass through the driver: two numbers for each of
+   32,768 restaurants for a GB of text, of about two million for 100 TB. The seating follows from a seed, so it is replayed
+   instead of stored.
 4. The predictive probabilities of the later sweeps are averaged and sent back to the blocks.
 
 Defined results: a null, empty or blank text consists of the end token alone; repeated rows
@@ -32,8 +34,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.spans import Texts, mix, slices, span_hashes
 from ledgerlens.llm.stages import store
 
-CONTEXTS = 1024
-CONTEXT_BYTES = 3
+LEAST_CONTEXTS = 1024  # also the number for the first 32 KB of text
 BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 16 << 20  # bytes of text for each bucket
 STRENGTH = 10.0
@@ -42,40 +43,38 @@ SWEEPS, BURN_IN = 4, 2
 _END = mix(np.array([20240707], np.uint64))[0]
 
 
-def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def restaurants(size: int) -> int:
+    """Number of context restaurants for ``size`` bytes of text: a power of two near 32 times its cube root."""
+    return max(LEAST_CONTEXTS, 1 << round(5 + math.log2(max(size, 1)) / 3))
+
+
+def tokens_of(texts: Texts, contexts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hash and context of every token, and the number of tokens of each text; each text ends with a token."""
     starts, ends, number = texts.words()
     counts = np.bincount(number, minlength=len(texts)) + 1
-    last = np.cumsum(counts) - 1
     words = np.full(counts.sum(), _END, np.uint64)
     inner = np.ones(len(words), bool)
-    inner[last] = False
+    inner[np.cumsum(counts) - 1] = False
     words[inner] = span_hashes(texts.running_hash(fold_case=True), starts, ends)
-    short = np.zeros(len(words), np.int64)
-    place = np.flatnonzero(inner)[ends - starts <= CONTEXT_BYTES]
-    short[place] = place + 1
-    earlier = np.concatenate([[0], np.maximum.accumulate(short)[:-1]])
-    begin = np.repeat(last - counts + 1, counts)
-    known = earlier > begin
-    context = np.zeros(len(words), np.int64)
-    context[known] = 1 + (words[earlier[known] - 1] % np.uint64(CONTEXTS - 1)).astype(np.int64)
-    return words, context, counts
-
-
-def _blocks(buckets: int):
+    # Texts lie end to end, so what stands before a text's first token is an end token.
+    before = np.concatenate([[_END], words[:-1]])
+    return words, (before % np.uint64(contexts)).astype(np.int64), counts
+
+
+def _blocks(buckets: int, contexts: int):
     """Read blocks of texts; give one row with the block's token numbers and one for each bucket's pairs."""
 
     def rows(ids, held, counts, words, context, block) -> Iterator[pa.RecordBatch]:
         words, context, counts = map(np.concatenate, (words, context, counts))
         names, word = np.unique(words, return_inverse=True)
-        pairs, token = np.unique(word * CONTEXTS + context, return_inverse=True)
+        pairs, token = np.unique(word * contexts + context, return_inverse=True)
         train = np.repeat(~np.concatenate(held), counts)
         seen = np.bincount(token, train, len(pairs)).astype("<u4")
-        owner, where = pairs // CONTEXTS, (pairs % CONTEXTS).astype("<u2")
+        owner, where = pairs // contexts, (pairs % contexts).astype("<u4")
         bucket = ((names >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
         cuts = np.searchsorted(bucket, np.arange(buckets + 1))
         first = np.searchsorted(owner, cuts)
-        per_word = np.bincount(owner, minlength=len(names)).astype("<u2")
+        per_word = np.bincount(owner, minlength=len(names)).astype("<u4")
         parts = [(k, names[a:b].astype("<u8").tobytes(), per_word[a:b].tobytes(), where[i:j].tobytes(), seen[i:j].tobytes())
                  for k, (a, b, i, j) in enumerate(zip(cuts[:-1], cuts[1:], first[:-1], first[1:])) if b > a]
         n = len(parts)
@@ -96,7 +95,7 @@ def _blocks(buckets: int):
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = Texts.of(part.column(1))
-                words, context, counts = tokens_of(texts)
+                words, context, counts = tokens_of(texts, contexts)
                 for own, x in zip(parts, (part.column(0), part.column(2).to_numpy(zero_copy_only=False).astype(bool), counts,
                                           words, context)):
                     own.append(x)
@@ -113,20 +112,23 @@ def _blocks(buckets: int):
 _FIELDS = ["block", "bucket", "words", "per_word", "contexts", "seen", "ids", "lengths", "tokens"]
 
 
-def _merge(group: pd.DataFrame) -> pd.DataFrame:
+def _merge(contexts: int):
     """Add up a bucket's pairs over all blocks; ``asked`` tells which sums each block needs."""
-    words = [np.frombuffer(x, "<u8") for x in group["words"]]
-    per_word = np.concatenate([np.frombuffer(x, "<u2") for x in group["per_word"]])
-    context = np.concatenate([np.frombuffer(x, "<u2") for x in group["contexts"]]).astype(np.int64)
-    seen = np.concatenate([np.frombuffer(x, "<u4") for x in group["seen"]])
-    word = np.repeat(np.unique(np.concatenate(words), return_inverse=True)[1], per_word)
-    pairs, back = np.unique(word * CONTEXTS + context, return_inverse=True)
-    total = np.bincount(back, seen, len(pairs)).astype("<i8")
-    sizes = [len(x) // 2 for x in group["contexts"]]
-    return pd.DataFrame({
-        "bucket": [group["bucket"].iloc[0]], "pairs": [pairs.astype("<i8").tobytes()], "seen": [total.tobytes()],
-        "blocks": [group["block"].to_numpy().astype("<i8").tobytes()], "sizes": [np.array(sizes, "<i8").tobytes()],
-        "asked": [back.astype("<i4").tobytes()]})
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        words = np.concatenate([np.frombuffer(x, "<u8") for x in group["words"]])
+        per_word, context, seen = (np.concatenate([np.frombuffer(x, "<u4") for x in group[c]])
+                                   for c in ("per_word", "contexts", "seen"))
+        word = np.repeat(np.unique(words, return_inverse=True)[1], per_word)
+        pairs, back = np.unique(word * contexts + context, return_inverse=True)
+        total = np.bincount(back, seen, len(pairs)).astype("<i8")
+        sizes = [len(x) // 4 for x in group["contexts"]]
+        return pd.DataFrame({
+            "bucket": [group["bucket"].iloc[0]], "pairs": [pairs.astype("<i8").tobytes()], "seen": [total.tobytes()],
+            "blocks": [group["block"].to_numpy().astype("<i8").tobytes()], "sizes": [np.array(sizes, "<i8").tobytes()],
+            "asked": [back.astype("<i4").tobytes()]})
+
+    return run
 
 
 def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -149,9 +151,9 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.rando
 class Restaurants:
     """One bucket's seating under the totals that all buckets had after each sweep."""
 
-    def __init__(self, bucket: int, pairs: np.ndarray, seen: np.ndarray):
+    def __init__(self, bucket: int, pairs: np.ndarray, seen: np.ndarray, contexts: int):
         self.bucket, self.seen = bucket, seen
-        self.word, self.context = pairs // CONTEXTS, pairs % CONTEXTS
+        self.word, self.context = pairs // contexts, pairs % contexts
         self.n_words = int(self.word[-1]) + 1 if len(pairs) else 0
         self.tokens = np.bincount(self.word, seen, self.n_words)
 
@@ -184,29 +186,31 @@ class Restaurants:
         return own / (STRENGTH + totals["customers"][c])
 
 
-def _totals(merged: DataFrame, past: list[dict]) -> dict:
+def _totals(merged: DataFrame, contexts: int, past: list[dict]) -> dict:
     """Customers and tables per restaurant after the next sweep, over all buckets."""
 
     def run(batches):
+        flat = np.zeros(2 * contexts + 6)
         for batch in batches:
             for bucket, pairs, seen in zip(*(c.to_pylist() for c in batch.columns)):
-                r = Restaurants(bucket, np.frombuffer(pairs, "<i8"), np.frombuffer(seen, "<i8"))
+                r = Restaurants(bucket, np.frombuffer(pairs, "<i8"), np.frombuffer(seen, "<i8"), contexts)
                 for tables, _, top in r.sweep(past):
                     pass
                 once, twice = (np.array([(r.seen == k).sum(), (r.tokens == k).sum()]) for k in (1, 2))
-                flat = np.concatenate([
-                    np.bincount(r.context, r.seen, CONTEXTS), np.bincount(r.context, tables, CONTEXTS),
+                flat += np.concatenate([
+                    np.bincount(r.context, r.seen, contexts), np.bincount(r.context, tables, contexts),
                     [top.sum(), (r.tokens > 0).sum()], once, twice])
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat.astype(float))], ["at", "n"])
-
-    sums = np.zeros(2 * CONTEXTS + 6)
-    for at, n in merged.select("bucket", "pairs", "seen").mapInArrow(run, "at long, n double").groupBy("at").agg(
-            F.sum("n")).collect():
-        sums[at] = n
-    top, known, pair_once, word_once, pair_twice, word_twice = sums[2 * CONTEXTS:]
+        at = np.flatnonzero(flat)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(flat[at])], ["at", "n"])
+
+    found = merged.select("bucket", "pairs", "seen").mapInArrow(run, "at long, n double").groupBy("at").agg(
+        F.sum("n").alias("n")).toPandas()
+    sums = np.zeros(2 * contexts + 6)
+    sums[found["at"].to_numpy(np.int64)] = found["n"]
+    top, known, pair_once, word_once, pair_twice, word_twice = sums[2 * contexts:]
     # Discounts from the numbers of pairs and words seen once and twice.
     d, d0 = ((a + 1) / (a + 2 * b + 2) for a, b in ((pair_once, pair_twice), (word_once, word_twice)))
-    return {"customers": sums[:CONTEXTS], "tables": sums[CONTEXTS:2 * CONTEXTS], "top": top, "known": known, "d": d,
+    return {"customers": sums[:contexts], "tables": sums[contexts:2 * contexts], "top": top, "known": known, "d": d,
             "d0": d0, "base": (1 - UNSEEN) / max(known, 1), "unseen": UNSEEN if known else 1.0}
 
 
@@ -220,22 +224,22 @@ def score_texts(docs: DataFrame, held_out: Column, sweeps: int = SWEEPS, burn_in
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, math.ceil(size / BUCKET_BYTES))
+    buckets, contexts = max(1, math.ceil(size / BUCKET_BYTES)), restaurants(size)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    blocks = store(rows.mapInArrow(_blocks(buckets), (
+    blocks = store(rows.mapInArrow(_blocks(buckets, contexts), (
         f"block long, bucket int, words binary, per_word binary, contexts binary, seen binary, ids array<{kind}>, "
         "lengths binary, tokens binary")), "blocks")
     merged = store(blocks.where("bucket >= 0").select("block", "bucket", "words", "per_word", "contexts", "seen").groupBy(
-        "bucket").applyInPandas(_merge, "bucket int, pairs binary, seen binary, blocks binary, sizes binary, asked binary"),
+        "bucket").applyInPandas(_merge(contexts), "bucket int, pairs binary, seen binary, blocks binary, sizes binary, asked binary"),
         "counts")
     past: list[dict] = []
     for _ in range(sweeps + 1):
-        past.append(_totals(merged, past))
+        past.append(_totals(merged, contexts, past))
 
     def answer(batches):
         for batch in batches:
             for r in batch.to_pylist():
-                model = Restaurants(r["bucket"], np.frombuffer(r["pairs"], "<i8"), np.frombuffer(r["seen"], "<i8"))
+                model = Restaurants(r["bucket"], np.frombuffer(r["pairs"], "<i8"), np.frombuffer(r["seen"], "<i8"), contexts)
                 p = np.zeros(len(model.seen))
                 for k, state in enumerate(model.sweep(past[:-1])):
                     if k > burn_in or k == sweeps:

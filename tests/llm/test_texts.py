@@ -155,20 +155,34 @@ def test_language_model_base_and_gain(spark):
     assert language_model.score_texts(documents(spark, []), held).count() == 0
 
 
+def test_order_of_long_words_changes_the_score(spark):
+    texts = ["quick foxes admire sleeping hounds", "sleeping hounds ignore quick foxes"] * 20
+    texts += ["quick foxes ignore sleeping hounds", "foxes quick ignore hounds sleeping"]
+    found = {r.doc_id: r.score for r in language_model.score_texts(
+        documents(spark, list(enumerate(texts))), F.col("doc_id") >= 40).collect()}
+    assert found[40] > found[41] + 1
+
+
+def test_restaurants_grow_with_the_corpus():
+    sizes = [language_model.restaurants(n) for n in (0, 10**9, 10**11, 10**14)]
+    assert sizes == sorted(set(sizes)) and all(n & (n - 1) == 0 for n in sizes)
+
+
 def test_predictive_probabilities_add_up_to_one():
     rng = np.random.default_rng(1)
-    pairs = np.unique(rng.integers(0, 40, 200) * language_model.CONTEXTS + rng.integers(0, 3, 200))
+    contexts = 8
+    pairs = np.unique(rng.integers(0, 40, 200) * contexts + rng.integers(0, 3, 200))
     seen = rng.integers(1, 50, len(pairs))
-    model = language_model.Restaurants(0, pairs, seen)
+    model = language_model.Restaurants(0, pairs, seen, contexts)
     tables, above, top = next(model.sweep([]))
     totals = {
-        "customers": np.bincount(model.context, seen, language_model.CONTEXTS),
-        "tables": np.bincount(model.context, tables, language_model.CONTEXTS), "top": top.sum(), "d": 0.6, "d0": 0.5,
+        "customers": np.bincount(model.context, seen, contexts),
+        "tables": np.bincount(model.context, tables, contexts), "top": top.sum(), "d": 0.6, "d0": 0.5,
         "base": 0.1 / model.n_words, "unseen": 0.9}
-    every = np.arange(model.n_words) * language_model.CONTEXTS + 1  # each known word in context 1
+    every = np.arange(model.n_words) * contexts + 1  # each known word in context 1
     asked = np.setdiff1d(every, pairs)
     both = np.sort(np.concatenate([pairs, asked]))
-    full = language_model.Restaurants(0, both, np.where(np.isin(both, pairs), np.interp(both, pairs, seen), 0).astype(int))
+    full = language_model.Restaurants(0, both, np.where(np.isin(both, pairs), np.interp(both, pairs, seen), 0).astype(int), contexts)
     p = full.predict(totals, *next(full.sweep([])))[full.context == 1]
     new = (language_model.STRENGTH + 0.6 * totals["tables"][1]) / (language_model.STRENGTH + totals["customers"][1])
     root = (language_model.STRENGTH + 0.5 * top.sum()) * 0.9 / (language_model.STRENGTH + totals["tables"].sum())
