@@ -36,13 +36,33 @@ from ledgerlens.llm.stages import store
 
 LEAST_CONTEXTS = 1024  # also the number for the first 32 KB of text
 BLOCK_BYTES = 8 << 20
-BUCKET_BYTES = 16 << 20  # bytes of text for each bucket
+BUCKET_BYTES = 8 << 20  # bytes of text for each bucket
 STRENGTH = 10.0
 UNSEEN = 0.9  # the base's share for words outside the training texts
 SWEEPS, BURN_IN = 4, 2
 _END = mix(np.array([20240707], np.uint64))[0]
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Compressed bytes of an array, all first bytes of the values before all second ones, which compresses better."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return planes.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: str) -> np.ndarray:
+    """The array of ``kind`` that ``pack`` made ``data`` from."""
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
+def _rows(batches) -> Iterator[dict]:
+    """Rows one by one, since each holds large arrays."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def restaurants(size: int) -> int:
     """Number of context restaurants for ``size`` bytes of text: a power of two near 32 times its cube root."""
     return max(LEAST_CONTEXTS, 1 << round(5 + math.log2(max(size, 1)) / 3))
@@ -75,7 +95,7 @@ def _blocks(buckets: int, contexts: int):
         cuts = np.searchsorted(bucket, np.arange(buckets + 1))
         first = np.searchsorted(owner, cuts)
         per_word = np.bincount(owner, minlength=len(names)).astype("<u4")
-        parts = [(k, names[a:b].astype("<u8").tobytes(), per_word[a:b].tobytes(), where[i:j].tobytes(), seen[i:j].tobytes())
+        parts = [(k, *map(pack, (names[a:b], per_word[a:b], where[i:j], seen[i:j])))
                  for k, (a, b, i, j) in enumerate(zip(cuts[:-1], cuts[1:], first[:-1], first[1:])) if b > a]
         n = len(parts)
         columns = [pa.array(x, t) for x, t in zip(zip(*parts), (pa.int32(), *[pa.binary()] * 4))]
@@ -86,7 +106,7 @@ def _blocks(buckets: int, contexts: int):
         yield pa.RecordBatch.from_arrays(
             [pa.array([block], pa.int64()), pa.array([-1], pa.int32()), *[pa.nulls(1, pa.binary())] * 4,
              pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-             pa.array([counts.astype("<i8").tobytes()], pa.binary()), pa.array([token.astype("<i4").tobytes()], pa.binary())],
+             pa.array([pack(counts)], pa.binary()), pa.array([pack(token.astype("<i4"))], pa.binary())],
             _FIELDS)
 
     def run(batches):
@@ -116,17 +136,16 @@ def _merge(contexts: int):
     """Add up a bucket's pairs over all blocks; ``asked`` tells which sums each block needs."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        words = np.concatenate([np.frombuffer(x, "<u8") for x in group["words"]])
-        per_word, context, seen = (np.concatenate([np.frombuffer(x, "<u4") for x in group[c]])
-                                   for c in ("per_word", "contexts", "seen"))
+        words = np.concatenate([unpack(x, "<u8") for x in group["words"]])
+        per_word, seen = (np.concatenate([unpack(x, "<u4") for x in group[c]]) for c in ("per_word", "seen"))
+        asked = [unpack(x, "<u4") for x in group["contexts"]]
         word = np.repeat(np.unique(words, return_inverse=True)[1], per_word)
-        pairs, back = np.unique(word * contexts + context, return_inverse=True)
+        pairs, back = np.unique(word * contexts + np.concatenate(asked), return_inverse=True)
         total = np.bincount(back, seen, len(pairs)).astype("<i8")
-        sizes = [len(x) // 4 for x in group["contexts"]]
         return pd.DataFrame({
-            "bucket": [group["bucket"].iloc[0]], "pairs": [pairs.astype("<i8").tobytes()], "seen": [total.tobytes()],
-            "blocks": [group["block"].to_numpy().astype("<i8").tobytes()], "sizes": [np.array(sizes, "<i8").tobytes()],
-            "asked": [back.astype("<i4").tobytes()]})
+            "bucket": [group["bucket"].iloc[0]], "pairs": [pack(pairs)], "seen": [pack(total)],
+            "blocks": [pack(group["block"].to_numpy("<i8"))], "sizes": [pack(np.array([len(x) for x in asked], "<i8"))],
+            "asked": [pack(back.astype("<i4"))]})
 
     return run
 
@@ -191,15 +210,14 @@ def _totals(merged: DataFrame, contexts: int, past: list[dict]) -> dict:
 
     def run(batches):
         flat = np.zeros(2 * contexts + 6)
-        for batch in batches:
-            for bucket, pairs, seen in zip(*(c.to_pylist() for c in batch.columns)):
-                r = Restaurants(bucket, np.frombuffer(pairs, "<i8"), np.frombuffer(seen, "<i8"), contexts)
-                for tables, _, top in r.sweep(past):
-                    pass
-                once, twice = (np.array([(r.seen == k).sum(), (r.tokens == k).sum()]) for k in (1, 2))
-                flat += np.concatenate([
-                    np.bincount(r.context, r.seen, contexts), np.bincount(r.context, tables, contexts),
-                    [top.sum(), (r.tokens > 0).sum()], once, twice])
+        for row in _rows(batches):
+            r = Restaurants(row["bucket"], unpack(row["pairs"], "<i8"), unpack(row["seen"], "<i8"), contexts)
+            for tables, _, top in r.sweep(past):
+                pass
+            once, twice = (np.array([(r.seen == k).sum(), (r.tokens == k).sum()]) for k in (1, 2))
+            flat += np.concatenate([
+                np.bincount(r.context, r.seen, contexts), np.bincount(r.context, tables, contexts),
+                [top.sum(), (r.tokens > 0).sum()], once, twice])
         at = np.flatnonzero(flat)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(flat[at])], ["at", "n"])
 
@@ -237,30 +255,28 @@ def score_texts(docs: DataFrame, held_out: Column, sweeps: int = SWEEPS, burn_in
         past.append(_totals(merged, contexts, past))
 
     def answer(batches):
-        for batch in batches:
-            for r in batch.to_pylist():
-                model = Restaurants(r["bucket"], np.frombuffer(r["pairs"], "<i8"), np.frombuffer(r["seen"], "<i8"), contexts)
-                p = np.zeros(len(model.seen))
-                for k, state in enumerate(model.sweep(past[:-1])):
-                    if k > burn_in or k == sweeps:
-                        p += model.predict(past[k], *state)
-                logs = np.log10(p / max(1, sweeps - burn_in)).astype("<f4")
-                counts = model.tokens[model.word].astype("<f4")
-                asked = np.frombuffer(r["asked"], "<i4")
-                cuts = np.cumsum(np.frombuffer(r["sizes"], "<i8"))[:-1]
-                for block, own in zip(np.frombuffer(r["blocks"], "<i8"), np.split(asked, cuts)):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([block]), pa.array([r["bucket"]], pa.int32()), pa.array([logs[own].tobytes()], pa.binary()),
-                         pa.array([counts[own].tobytes()], pa.binary())], ["block", "bucket", "logs", "counts"])
+        for r in _rows(batches):
+            model = Restaurants(r["bucket"], unpack(r["pairs"], "<i8"), unpack(r["seen"], "<i8"), contexts)
+            p = np.zeros(len(model.seen))
+            for k, state in enumerate(model.sweep(past[:-1])):
+                if k > burn_in or k == sweeps:
+                    p += model.predict(past[k], *state)
+            logs = np.log10(p / max(1, sweeps - burn_in)).astype("<f4")
+            counts = model.tokens[model.word].astype("<f4")
+            cuts = np.cumsum(unpack(r["sizes"], "<i8"))[:-1]
+            for block, own in zip(unpack(r["blocks"], "<i8"), np.split(unpack(r["asked"], "<i4"), cuts)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block]), pa.array([r["bucket"]], pa.int32()), pa.array([pack(logs[own])], pa.binary()),
+                     pa.array([pack(counts[own])], pa.binary())], ["block", "bucket", "logs", "counts"])
 
     answers = merged.mapInArrow(answer, "block long, bucket int, logs binary, counts binary")
     n, known = float(past[0]["customers"].sum()), past[0]["known"]
 
     def add_up(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         found = found.sort_values("bucket")
-        logs = np.frombuffer(b"".join(found["logs"]), "<f4").astype(float)
-        counts = np.frombuffer(b"".join(found["counts"]), "<f4").astype(float)
-        token, lengths = np.frombuffer(texts["tokens"].iloc[0], "<i4"), np.frombuffer(texts["lengths"].iloc[0], "<i8")
+        logs = np.concatenate([unpack(x, "<f4") for x in found["logs"]]).astype(float)
+        counts = np.concatenate([unpack(x, "<f4") for x in found["counts"]]).astype(float)
+        token, lengths = unpack(texts["tokens"].iloc[0], "<i4"), unpack(texts["lengths"].iloc[0], "<i8")
         starts = np.cumsum(lengths) - lengths
         base = np.log10((counts + 0.1) / (n + 0.1 * (known + 1)))
         return pd.DataFrame({
