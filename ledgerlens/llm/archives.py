@@ -8,15 +8,16 @@ with the same payload only the first keeps it; the others become revisits that r
 
 Files are read and written by Spark alone, so any file system that Spark knows will do.
 
-Defined results: a header that can't be read or a length beyond the end of the file ends that
-file with one record of type ``damaged``, which the converter leaves out; a record without an
-HTTP header is a ``resource``; an empty payload is kept as such and is never a revisit.
+Defined results: from a header that can't be read, or that declares more bytes than the file has,
+up to the next sound header, all bytes form one record of type ``damaged``. The converter leaves
+these out; ``read_arc`` lists them. A record without an HTTP header is a ``resource``; an empty payload is kept as such and is never a revisit.
 """
 
 from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -46,24 +47,40 @@ def _split_http(block: bytes) -> tuple[bytes, bytes]:
     return (block, b"") if end < 0 else (block[:end + 4], block[end + 4:])
 
 
+# What a record header looks like in the middle of a damaged file: address, IP, date, further fields, length.
+_HEADER = re.compile(rb"(?<=\n)[A-Za-z][A-Za-z0-9+.-]*:[^\n]* [0-9A-Fa-f.:]+ [0-9]{8,14} [^\n]*[0-9]+\n")
+
+
+def _header(data: bytes, at: int, fields: tuple[str, ...]) -> tuple[dict, int, int] | None:
+    """The header at ``at`` by field, and where its block begins and ends; None if it isn't sound."""
+    end = data.find(b"\n", at)
+    if end < 0:
+        return None
+    line = data[at:end].decode("utf-8", "replace")
+    names = ARC_FIELDS["1"] if line.startswith("filedesc://") else fields
+    parts = line.rsplit(" ", len(names) - 1) if names else []
+    if not parts or len(parts) != len(names) or not re.fullmatch("[0-9]+", parts[-1]):
+        return None
+    upto = end + 1 + int(parts[-1])
+    return (dict(zip(names, parts)), end + 1, upto) if upto <= len(data) else None
+
+
 def parse_arc(name: str, data: bytes) -> Iterator[tuple]:
     """The records of one ARC file, in the order of ``_RECORD``."""
     at, fields = 0, ()
     while at < len(data):
-        end = data.find(b"\n", at)
-        line = data[at:end if end >= 0 else len(data)].decode("utf-8", "replace")
-        opening = line.startswith("filedesc://")
-        parts = line.rsplit(" ", (4 if opening else len(fields) - 1)) if opening or fields else []
-        try:
-            length = int(parts[-1])
-            if end < 0 or length < 0 or end + 1 + length > len(data) or len(parts) != (5 if opening else len(fields)):
-                raise ValueError(line)
-        except (ValueError, IndexError):
-            yield name, at, None, None, None, None, "damaged", None, None, None
-            return
-        block = data[end + 1:end + 1 + length]
-        record = dict(zip(ARC_FIELDS["1"] if opening else fields, parts))
-        if opening:
+        found = _header(data, at, fields)
+        if found is None:
+            # Without a version block that can be read, version 1 is the likelier one.
+            fields = fields or ARC_FIELDS["1"]
+            upto = next((m.start() for m in _HEADER.finditer(data, at + 1) if _header(data, m.start(), fields)), len(data))
+            yield (name, at, None, None, None, None, "damaged", None, data[at:upto],
+                   hashlib.sha256(data[at:upto]).hexdigest())
+            at = upto
+            continue
+        record, start, upto = found
+        block = data[start:upto]
+        if record["url"].startswith("filedesc://"):
             fields = ARC_FIELDS.get(block[:1].decode("ascii", "replace"), ())
             header, payload, kind = b"", block, "warcinfo"
         else:
@@ -71,7 +88,7 @@ def parse_arc(name: str, data: bytes) -> Iterator[tuple]:
             kind = "response" if header else "resource"
         yield (name, at, record["url"], record["ip"], record["date"], record["content_type"], kind, header, payload,
                hashlib.sha256(payload).hexdigest())
-        at = end + 1 + length
+        at = upto
         while data[at:at + 1] == b"\n":
             at += 1
 

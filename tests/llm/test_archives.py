@@ -56,5 +56,25 @@ def test_a_damaged_header_ends_its_file_only(spark):
     assert records.where("type = 'damaged'").count() == 1 and {"http://a", "http://b"} <= set(found)
 
 
+def test_records_after_a_damaged_header_are_kept():
+    records = [(f"http://{c}", "20010203040506", HTTP + c.encode() * 200) for c in "abcd"]
+    for version in (1, 2):
+        whole = _arc(version, records)
+        second = whole.index(b"http://b")
+        # Deliberately damaged copies: a length beyond the file, one that isn't a number, and a lost version block.
+        length = whole.index(b"\n", second)
+        too_long, no_number = (whole[:length] + x + whole[length:] for x in (b"000000", b"x"))
+        for data in (too_long, no_number):
+            found = list(archives.parse_arc("f", data))
+            assert [r[6] for r in found] == ["warcinfo", "response", "damaged", "response", "response"]
+            assert [r[2] for r in found[3:]] == ["http://c", "http://d"] and found[4][8] == b"d" * 200
+            assert found[2][8] == data[found[2][1]:found[3][1]]
+    headless = _arc(1, records)
+    found = list(archives.parse_arc("f", headless[headless.index(b"1 0 Test"):]))
+    assert [r[2] for r in found] == [None, *(r[0] for r in records)]
+    assert [r[6] for r in archives.parse_arc("f", b"nothing that could be read")] == ["damaged"]
+    assert list(archives.parse_arc("f", b"")) == []
+
+
 def test_identifiers_are_the_same_in_every_run():
     assert archives.record_id("f", 3) == archives.record_id("f", 3) != archives.record_id("f", 4)
