@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 from pyspark.sql.window import Window
 
 from ledgerlens.functions.columns import MONEY
@@ -25,8 +26,8 @@ DOC_KEY = ("company", "fiscal_year", "doc_id")
 LINE_KEY = DOC_KEY + ("line",)
 
 # Dimension tables (companies, currencies, rates, accounts) are broadcast only below this
-# many rows; above it the join is left to the planner.
-BROADCAST_ROW_LIMIT = 2_000_000
+# many bytes; above it the join is left to the planner.
+BROADCAST_BYTES = 128 << 20
 
 
 # --------------------------------------------------------------------------- base frames
@@ -61,13 +62,17 @@ def headerless_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- sizing
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it; above ``limit`` rows it is returned as is.
+def checked_broadcast(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only after measuring it; above ``limit`` bytes it is returned as is.
 
-    Used for dimension tables only (rates, companies, accounts), so the count is a small
-    job. Large sides are left to the planner and adaptive execution.
+    A row counts 16 bytes, and each column 8 bytes and the length of its text. Used for
+    dimension tables only (rates, companies, accounts), so the measurement is a small job.
+    Large sides are left to the planner and adaptive execution.
     """
-    return F.broadcast(df) if df.count() <= limit else df
+    texts = [F.coalesce(F.octet_length(F.col(f"`{f.name}`").cast("string")), F.lit(0)) for f in df.schema
+             if not isinstance(f.dataType, (NumericType, DateType, TimestampType, BooleanType))]
+    row = sum(texts, F.lit(16 + 8 * len(df.columns)))
+    return F.broadcast(df) if (df.agg(F.sum(row.cast("long"))).first()[0] or 0) <= limit else df
 
 
 # --------------------------------------------------------------------------- output

@@ -272,11 +272,15 @@ def posting_patterns(lines: DataFrame) -> DataFrame:
 
 
 def side_patterns(u: DataFrame) -> DataFrame:
-    """``posting_patterns`` of lines that are already unique."""
+    """``posting_patterns`` of lines that are already unique.
+
+    The side's whole amount travels as one more attribute, so the lines are read once.
+    """
+    values = [(a, F.col(a).cast("string")) for a, _ in PATTERN_ATTRS] + [("whole side", F.lit(""))]
     stacked = u.select(
         *DOC_KEY, code("side").alias("side"),
-        F.inline(F.array(*[F.struct(F.lit(a).alias("attr"), F.col(a).cast("string").alias("value"),
-                                    F.col("local_amount").alias("amount")) for a, _ in PATTERN_ATTRS])))
+        F.inline(F.array(*[F.struct(F.lit(a).alias("attr"), v.alias("value"), F.col("local_amount").alias("amount"))
+                           for a, v in values])))
     per_value = (stacked.filter(F.col("value").isNotNull())
                  .groupBy(*DOC_KEY, "side", "attr", "value")
                  .agg(F.sum("amount").alias("amount")))
@@ -285,15 +289,9 @@ def side_patterns(u: DataFrame) -> DataFrame:
         items = F.collect_list(F.when(F.col("attr") == attr, F.struct((-F.col("amount")).alias("k"), "value")))
         return F.transform(F.array_sort(items), lambda s: s["value"])
 
-    side_amount = (u.groupBy(*DOC_KEY, code("side").alias("side"))
-                   .agg(F.sum("local_amount").cast(MONEY).alias("amount")))
-    lists = (per_value.groupBy(*DOC_KEY, "side")
-             .agg(*[ordered(a).alias(name) for a, name in PATTERN_ATTRS]))
-    return (side_amount.join(lists, [*DOC_KEY, "side"], "left")
-            .select(*DOC_KEY, "side",
-                    *[F.coalesce(F.col(name), F.array().cast("array<string>")).alias(name)
-                      for _, name in PATTERN_ATTRS],
-                    "amount"))
+    whole = F.max(F.when(F.col("attr") == "whole side", F.col("amount"))).cast(MONEY)
+    return per_value.groupBy(*DOC_KEY, "side").agg(*[ordered(a).alias(name) for a, name in PATTERN_ATTRS],
+                                                   whole.alias("amount"))
 
 
 def account_pair_journals(lines: DataFrame, debit_accounts: Sequence[str], credit_accounts: Sequence[str]) -> DataFrame:

@@ -152,6 +152,9 @@ def posted_item_changes(changes: DataFrame, lines: DataFrame, headers: DataFrame
                  F.substring("object_id", 15, 4).try_cast("int").alias("fiscal_year"),
                  "field", "action",
                  (code("field") == "AUGDT").alias("is_clearing_date")))
+    # Few documents are ever changed, so only theirs enter the shuffles of the ledger.
+    changed = c.select(*DOC_KEY).distinct()
+    lines, headers = (t.join(changed, list(DOC_KEY), "left_semi") for t in (lines, headers))
     found = unique_headers(headers).select(*DOC_KEY).withColumn("found", F.lit(True))
     doc = (unique_lines(lines).groupBy(*DOC_KEY)
            .agg(F.bool_or(code("account_type") == "K").alias("has_ap"),

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,14 +60,19 @@ def load_completeness(tables: Mapping[str, DataFrame], date_columns: Mapping[str
 
 
 def key_violations(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]] = TABLE_KEYS) -> DataFrame:
-    """Keys held by more than one row, with the number of distinct whole rows among them."""
+    """Keys held by more than one row, with the number of distinct whole rows among them.
+
+    Keys are counted first, so whole rows are read and shuffled only for the repeated ones.
+    """
     parts = []
     for name, df in tables.items():
         k = list(keys[name])
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        again = df.groupBy(*k).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(
+            *[F.col(c).alias(f"_{c}") for c in k])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in k])
+        per_row = df.join(again, same, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         per_key = (per_row.groupBy(*k).agg(F.sum("_n").cast("long").alias("rows"),
-                                           F.count(F.lit(1)).cast("long").alias("distinct_rows"))
-                   .filter(F.col("rows") > 1))
+                                           F.count(F.lit(1)).cast("long").alias("distinct_rows")))
         cols = [F.lit(name).alias("table_name")] + [
             (F.col(c) if c in k else F.lit(None).cast("int" if c == "line" else "string")).alias(c)
             for c in LINE_KEY]

@@ -123,14 +123,16 @@ PUBLISH_COLUMNS = ("company", "fiscal_year", "doc_id", "period", "doc_type", "po
 def publish_table(spark: SparkSession, root: str, prefix: str = "jh_", path: str | None = None) -> DataFrame:
     """Header columns prefixed for the dashboard, written partitioned by company and year.
 
-    The row count is taken while writing (an observed metric, no second scan) and
-    recorded; writing again replaces the table.
+    Rows are brought together by company and year first, so each folder gets a few full files;
+    a company-year too large for one task is split. The row count is taken while writing
+    (an observed metric, no second scan) and recorded; writing again replaces the table.
     """
     src = Extract(spark, root).doc_headers.select(*PUBLISH_COLUMNS)
-    out = src.select(*[F.col(c).alias(prefix + c) for c in src.columns])
+    folders = (prefix + "company", prefix + "fiscal_year")
+    out = src.select(*[F.col(c).alias(prefix + c) for c in src.columns]).hint("rebalance", *folders)
     target = path or core.output_path(spark, "publish_table/journal_headers")
     obs = Observation("publish_table")
-    written = core.write_table(out, target, partition_by=(prefix + "company", prefix + "fiscal_year"),
+    written = core.write_table(out, target, partition_by=folders,
                                observe=(obs, [F.count(F.lit(1)).alias("rows")]))
     core.record_metrics(spark, "publish_table", {"path": target, "rows": obs.get["rows"]})
     return written
