@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlens.operators.core import DOC_KEY, LINE_KEY, unique_headers
+from ledgerlens.operators.core import DOC_KEY, LINE_KEY, unique_headers, write_table
 from ledgerlens.operators.masterdata import CHANGE_KEY, type_changes
 from ledgerlens.streaming import run_batches
 
@@ -24,15 +24,18 @@ def journal_stream_load(spark: SparkSession, source: str, schema: StructType, he
     are written to ``<target>/held_back`` instead and never reach ``<target>/lines``.
     Returns the current line table.
     """
-    hdr = unique_headers(headers).select(*DOC_KEY, "posting_date", "doc_type")
+    # Every batch meets the headers, so their repeats are dropped once.
+    hdr = write_table(unique_headers(headers).select(*DOC_KEY, "posting_date", "doc_type"), f"{target}/headers")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(hdr, list(DOC_KEY), "left")
+        # Kept for both writes: otherwise each would run the batch and its state again.
+        rows = batch.join(hdr, list(DOC_KEY), "left").persist()
         with_header = rows.filter(F.col("doc_type").isNotNull() | F.col("posting_date").isNotNull())
         (with_header.select(*JOURNAL_COLUMNS).write.mode("overwrite")
          .parquet(f"{target}/lines/batch_id={batch_id}"))
         (rows.filter(F.col("doc_type").isNull() & F.col("posting_date").isNull()).drop("posting_date", "doc_type")
          .write.mode("overwrite").parquet(f"{target}/held_back/batch_id={batch_id}"))
+        rows.unpersist()
 
     run_batches(spark, source, schema, list(LINE_KEY), write, checkpoint, max_files_per_trigger)
     return read_batches(spark, f"{target}/lines")
