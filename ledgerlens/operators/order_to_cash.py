@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import MONEY, code, is_blank, real_date
-from ledgerlens.operators.core import DOC_KEY, checked_broadcast, is_posted, unique_headers
+from ledgerlens.operators.core import DOC_KEY, LINE_KEY, checked_broadcast, is_posted, unique_headers, without_repeats
 from ledgerlens.operators.currency import convert
 
 ITEM_KEY = ("doc_id", "line")
@@ -72,7 +72,7 @@ def settled_bills(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """
     posted = unique_headers(headers).where(is_posted("status")).select(*DOC_KEY, "posting_date")
     paid = ~is_blank("clearing_doc") & (F.col("clearing_doc") != F.col("doc_id")) & real_date("clearing_date").isNotNull()
-    customer = (lines.where(code("account_type") == "D").dropDuplicates([*DOC_KEY, "line"])
+    customer = (without_repeats(lines.where(code("account_type") == "D"), LINE_KEY)
                 .groupBy(*DOC_KEY)
                 .agg(F.bool_and(paid).alias("_paid"),
                      F.max(F.struct(real_date("clearing_date").alias("date"), F.col("clearing_doc").alias("doc"))).alias("_p")))
@@ -81,6 +81,17 @@ def settled_bills(lines: DataFrame, headers: DataFrame) -> DataFrame:
         "posting_date", F.when(F.col("_paid"), F.col("_p")).alias("payment"))
 
 
+def with_posting_key(items: DataFrame) -> DataFrame:
+    """Add the year and number of each line's ledger document, ``_year`` and ``_doc``, to join on.
+
+    Most lines name no ledger document. They get a key of their own that matches none, or
+    they would all meet in one task.
+    """
+    unposted = F.col("ledger_year").isNull() | F.col("ledger_doc").isNull()
+    return items.withColumns({"_year": F.when(unposted, F.lit(-1)).otherwise(F.col("ledger_year")),
+                              "_doc": F.when(unposted, F.col("doc_id")).otherwise(F.col("ledger_doc"))})
+
+
 def o2c_flows(items: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per flow: its first line, and the earliest document of each later stage.
 
@@ -89,8 +100,8 @@ def o2c_flows(items: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFra
     count the lines of each stage, ``unpaid_bills`` the billing lines without a payment.
     """
     # Bills are few beside the ledger, so the ledger side is one row per posted document.
-    bills = settled_bills(lines, headers)
-    chain = linked_items(items).join(bills, ["company", "ledger_year", "ledger_doc"], "left")
+    bills = settled_bills(lines, headers).withColumnsRenamed({"ledger_year": "_year", "ledger_doc": "_doc"})
+    chain = with_posting_key(linked_items(items)).join(bills, ["company", "_year", "_doc"], "left")
 
     def first(kind: str, *columns: str, when: Column | None = None) -> Column:
         chosen = F.col("kind") == kind if when is None else (F.col("kind") == kind) & when
