@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import is_blank
-from ledgerlens.functions.isolation import NODE_COLUMNS, PATH_UNIT, average_path, fit_group, sum_paths
+from ledgerlens.functions.isolation import FOREST_SCHEMA, PATH_UNIT, average_path, fit_group, sum_paths
 from ledgerlens.operators.core import sequence_number
 
 ANOMALY_FEATURES = ("payee_code", "account_code", "country_code", "bank_country_code", "amount_value")
@@ -66,9 +66,8 @@ def fit_isolation_forest(features: DataFrame, n: int, forest_path: str, trees: i
     member = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: u(t) < F.lit(p))
     sampled = (features.select(*cols, "company", "doc_id", F.explode(member).alias("tree"))
                .withColumn("u", u(F.col("tree"))).select("tree", "u", *cols))
-    schema = ("tree int, node int, feature int, threshold double, left int, right int, size long")
-    nodes = sampled.groupBy("tree").applyInPandas(fit_group(cols, psi, seed), schema)
-    nodes.select(*NODE_COLUMNS).write.mode("overwrite").parquet(forest_path)
+    nodes = sampled.groupBy("tree").applyInPandas(fit_group(cols, psi, seed), FOREST_SCHEMA)
+    nodes.write.mode("overwrite").parquet(forest_path)
     return psi
 
 
@@ -87,8 +86,8 @@ def score_payments(features: DataFrame, forest_path: str, sample_size: int, n: i
     """
     cols, key = list(ANOMALY_FEATURES), ["company", "doc_id"]
     forest = features.sparkSession.read.parquet(forest_path)
-    trees, nodes = forest.agg(F.count_distinct("tree"), F.count(F.lit(1))).first()
-    per_group = max(1, int(group_nodes * trees / max(nodes, 1)))
+    trees, nodes = forest.agg(F.count_distinct("tree"), F.sum(F.size("feature"))).first()
+    per_group = max(1, int(group_nodes * trees / max(nodes or 1, 1)))
     groups, blocks = -(-trees // per_group), max(1, -(-n // BLOCK_PAYMENTS))
     # Enough blocks to keep the cluster busy when there are few groups of trees.
     blocks = max(blocks, features.sparkSession.sparkContext.defaultParallelism // max(groups, 1))
@@ -97,7 +96,7 @@ def score_payments(features: DataFrame, forest_path: str, sample_size: int, n: i
     parts = forest.select("*", F.floor(F.col("tree") / per_group).cast("int").alias("group"),
                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     paths = (points.groupBy("block", "group").cogroup(parts.groupBy("block", "group"))
-             .applyInPandas(sum_paths(key, cols), "company string, doc_id string, paths long")
+             .applyInArrow(sum_paths(key, cols), "company string, doc_id string, paths long")
              .groupBy(*key).agg(F.sum("paths").alias("paths")))
     norm = float(average_path(float(sample_size))) or 1.0
     mean = F.col("paths") * F.lit(PATH_UNIT / max(trees, 1))

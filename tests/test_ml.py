@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import isolation
 from ledgerlens.operators import core, ml
 from ledgerlens.plans import ml as ml_jobs
 from ledgerlens.sources.tables import Extract
@@ -40,6 +45,22 @@ def test_scores_do_not_depend_on_the_groups_of_trees(spark, sf01, tmp_path):
     assert scores[0] == scores[1] == scores[2] and len(scores[0]) == n
 
 
+def test_scoring_holds_one_tree_at_a_time():
+    rng, cols = np.random.default_rng(1), ["a", "b"]
+    points = pd.DataFrame({"id": range(4000), "a": rng.random(4000), "b": rng.random(4000)})
+    fit = isolation.fit_group(cols, len(points), seed=5)
+    runs = pd.concat([fit(points.assign(tree=t, u=points["a"])) for t in range(40)])
+    nodes, table = pa.Table.from_pandas(runs.sample(frac=1, random_state=2), preserve_index=False), pa.Table.from_pandas(points)
+    tracemalloc.start()
+    paths = isolation.sum_paths(["id"], cols)(table, nodes)["paths"].to_numpy()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < nodes.nbytes / 4
+    x, depth = points[cols].to_numpy(), int(np.ceil(np.log2(len(points))))
+    trees = [isolation.fit_tree(x, np.random.default_rng([5, t]), depth) for t in range(40)]
+    assert (paths == sum(np.rint(isolation.path_lengths(x, t) / isolation.PATH_UNIT).astype("int64") for t in trees)).all()
+
+
 def test_document_class_held_out_accuracy(spark, sf01):
     out = ml_jobs.predict_document_class(spark, sf01)
     assert set(r.predicted_class for r in out.collect()) <= {"invoice", "invoice_cancellation", "payment",
