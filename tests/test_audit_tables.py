@@ -24,3 +24,14 @@ def test_document_firsts_equal_the_firsts_of_its_lines(spark, sf01):
     each = subledger.with_side_firsts(lines).select(*one.columns).distinct()
     assert one.exceptAll(each).isEmpty() and each.exceptAll(one).isEmpty()
     assert "Window" not in executed(subledger.document_firsts(spark.read.parquet(f"{sf01}/doc_lines.parquet").withColumn("f", F.lit(True)), "f"))
+
+
+def test_load_checks_shuffle_digests_and_tell_nulls_apart(spark):
+    rows = spark.createDataFrame([("A", 1, "x", None), ("A", 1, None, "x"), ("A", 1, None, "x"), ("B", 1, "x", "x")],
+                                 "k string, line int, a string, b string").withColumn("day", F.to_date(F.lit("2024-01-01")))
+    loaded = quality.load_completeness({"t": rows}, {"t": "day"})
+    assert loaded.select("row_count", "distinct_rows", "repeated_rows").first() == (4, 3, 1)
+    again = quality.key_violations({"t": rows}, {"t": ("k", "line")})
+    assert [(r["rows"], r["distinct_rows"]) for r in again.collect()] == [(3, 2)]
+    shuffles = [l for df in (loaded, again) for l in executed(df).splitlines() if "Exchange hashpartitioning" in l]
+    assert shuffles and not any("a#" in l or "b#" in l for l in shuffles)
