@@ -18,6 +18,14 @@ def test_stored_lines_and_headers_are_not_shuffled_again(spark, tmp_path, sf01):
     assert "SortMergeJoin" in executed(items) and "Exchange" not in executed(items)
 
 
+def test_stored_history_is_added_up_without_a_shuffle(spark, tmp_path, sf01):
+    history = core.write_unique(spark.read.parquet(f"{sf01}/po_history.parquet"), str(tmp_path / "h"), purchasing.EVENT_KEY, purchasing.PO_KEY, 5)
+    totals = purchasing.history_totals(history)
+    assert "Exchange" not in executed(totals)
+    raw = purchasing.history_totals(spark.read.parquet(f"{sf01}/po_history.parquet"))
+    assert totals.exceptAll(raw).isEmpty() and totals.count() == raw.count()
+
+
 def test_document_firsts_equal_the_firsts_of_its_lines(spark, sf01):
     lines = core.unique_lines(spark.read.parquet(f"{sf01}/doc_lines.parquet")).withColumn("f", F.lit(True))
     one = subledger.document_firsts(lines, "f")
