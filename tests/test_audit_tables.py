@@ -18,6 +18,13 @@ def test_stored_lines_and_headers_are_not_shuffled_again(spark, tmp_path, sf01):
     assert "SortMergeJoin" in executed(items) and "Exchange" not in executed(items)
 
 
+def test_the_first_row_of_a_key_is_stored_with_the_number_of_rows(spark, tmp_path):
+    rows = spark.createDataFrame([("A", 1, "y"), ("A", 1, None), ("A", 2, "x"), (None, 1, "b"), (None, 1, "a")], "d string, l int, t string")
+    for _ in range(2):
+        out = core.write_unique(rows, str(tmp_path / "t"), ["d", "l"], ["d"], 3, ["t"], "n")
+        assert {tuple(r) for r in out.collect()} == {("A", 1, None, 2), ("A", 2, "x", 1), (None, 1, "a", 2)}
+
+
 def test_stored_history_is_added_up_without_a_shuffle(spark, tmp_path, sf01):
     history = core.write_unique(spark.read.parquet(f"{sf01}/po_history.parquet"), str(tmp_path / "h"), purchasing.EVENT_KEY, purchasing.PO_KEY, 5)
     totals = purchasing.history_totals(history)
